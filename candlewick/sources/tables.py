@@ -73,3 +73,13 @@ def events_as_ticks(events: DataFrame) -> DataFrame:
                     F.col("value").cast(PRICE).alias("price"),
                     F.col("value").alias("raw_value"),
                     whole_number(F.get_json_object("props", "$.k")).alias("size")))
+
+
+def table_stream(spark: SparkSession, folder: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of ``folder`` read as a file stream (new files become new rows)."""
+    schema = read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
