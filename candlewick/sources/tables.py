@@ -83,3 +83,16 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer partitions than cores.
+
+    JSON parsing is CPU-bound per row; a small table stored as one file
+    would otherwise be parsed by one task. Large inputs already have many
+    partitions and are left as they are (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
