@@ -15,8 +15,8 @@ from candlewick.operators import rsi as R
 from candlewick.operators import windows as W
 from candlewick.operators.clean import clean_bars, dedupe_bars
 from candlewick.operators.sequence import sma_periods as sma_last_n
-from candlewick.session import use_utc
-from candlewick.sinks.reports import report_line
+from candlewick.session import run_folder, use_utc
+from candlewick.sinks.reports import report_line, write_reports
 from candlewick.sources import tables
 
 OHLCV = ["symbol", "ts", "open", "high", "low", "close", "volume"]
@@ -212,3 +212,14 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     both = profit.unionByName(volume)
     return both.withColumn("line", report_line(F.col("kind"), F.col("symbol"),
                                                F.col("value"), F.col("window_end")))
+
+
+def report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The report sentences, also written as one file per window under the checkpoint root.
+
+    Files are named '<kind>_<window end in epoch milliseconds>.txt'; a replay
+    of the same history writes the same names.
+    """
+    reports = report_lines(spark, folder)
+    write_reports(reports, run_folder(spark, "report_lines"))
+    return reports
