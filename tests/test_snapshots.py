@@ -114,3 +114,22 @@ def test_newest_bar_whatever_the_entry_order(spark):
         "symbol", "ts", "open", "close")
     newest = latest_bar(bars).collect()
     assert [(r.symbol, r.ts) for r in newest] == [("AAA", dt.datetime(2024, 1, 2, 14, 31))]
+
+
+def test_rendered_lines_parse_back_to_the_bars(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from candlewick.plans import history
+    from candlewick.plans.ingest import bars_to_snapshot_lines
+
+    bars = history.load_bars(spark, os.path.join(data_dir, "sf0.01"))
+    lines = bars_to_snapshot_lines(bars).select(
+        F.format_string("m%d_%d", F.unix_seconds("ts"), "chunk").alias("file_name"),
+        F.col("ts").alias("modified_at"), "line")
+    back = S.parse_snapshots(lines).select(*bars.columns)
+    complete = bars.where(F.col("high").isNotNull() & F.col("low").isNotNull()
+                          & F.col("volume").isNotNull())
+    assert back.exceptAll(complete).count() == 0 and complete.exceptAll(back).count() == 0
+    assert S.snapshot_rejects(lines).count() == bars.count() - complete.count()
