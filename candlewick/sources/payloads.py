@@ -54,7 +54,11 @@ def payload_entries(payloads: DataFrame) -> DataFrame:
     Columns: payload_id, round_id, fetched_at, interval, symbol, ts, open,
     high, low, close, volume, valid.
     """
-    series = payload_series(payloads)
+    return series_entries(payload_series(payloads))
+
+
+def series_entries(series: DataFrame) -> DataFrame:
+    """The typed entries of ``payload_series`` output (see ``payload_entries``)."""
     exploded = series.select("payload_id", "round_id", "fetched_at", "interval", "symbol",
                              "zone", F.explode("series").alias("_key", "_value"))
     fields = F.from_json("_value", "map<string,string>")

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from candlewick.sources.payloads import ingest_payload_bars, payload_entries, payload_series
+from candlewick.sources.payloads import ingest_payload_bars, payload_series, series_entries
+from candlewick.sources.tables import spread
 from candlewick.streaming.tables import (ensure_table, merge_first_wins, table_path,
                                          with_batch_column, write_batch)
 
@@ -34,15 +35,18 @@ COUNTS_SCHEMA = StructType([
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Load one micro-batch of responses."""
-    batch = batch.persist()
+    """Load one micro-batch of responses.
+
+    Bodies are parsed once: the parsed series are kept for the batch and
+    both the counts and the entries are derived from them.
+    """
+    series = payload_series(spread(batch)).persist()
+    entries = series_entries(series).persist()
     try:
-        series = payload_series(batch)
         counts = series.agg(
             F.count(F.lit(1)).alias("n_payloads"),
             F.sum(F.when(F.col("series").isNull(), 1).otherwise(0)).alias("n_no_series"),
             F.sum(F.when(F.col("note").isNotNull(), 1).otherwise(0)).alias("n_notes")).first()
-        entries = payload_entries(batch)
         n_bad = entries.where(~F.col("valid")).count()
         bars = ingest_payload_bars(entries.where("valid").select(
             "payload_id", "interval", "symbol", "ts", "open", "high", "low", "close", "volume",
@@ -58,7 +62,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             F.lit(stored.count()).cast("long").alias("n_new_bars"))
         write_batch(row, table_path(root, "counts"), batch_id)
     finally:
-        batch.unpersist()
+        entries.unpersist()
+        series.unpersist()
 
 
 def start_payload_ingest(payloads: DataFrame, root: str, checkpoint: str,
