@@ -21,12 +21,16 @@ def first_by(df: DataFrame, keys: list[str], order: list[str],
              keep: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order`` tuple.
 
-    Struct comparison orders nulls first, field by field, which is the tie
-    rule the feeds call for.
+    The minimum of one struct that starts with the ordering fields and
+    carries the other kept fields after them picks the whole row, so each
+    field travels once. Struct comparison orders nulls first, field by
+    field, which is the tie rule the feeds call for; rows equal on every
+    ordering field are then told apart by the remaining fields.
     """
-    rest = [c for c in keep if c not in keys]
-    chosen = F.min_by(F.struct(*rest), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(chosen).select(*keys, "_row.*")
+    extra = [c for c in keep if c not in keys and c not in order]
+    chosen = F.min(F.struct(*order, *extra)).alias("_row")
+    return (df.groupBy(*keys).agg(chosen)
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in keep if c not in keys]))
 
 
 def dedupe_bars(bars: DataFrame) -> DataFrame:
@@ -49,14 +53,18 @@ def clean_bars(minute_bars: DataFrame) -> DataFrame:
         "symbol", "ts", "open", "high", "low", "close", "volume")
 
 
-def dedupe_ticks(ticks: DataFrame) -> DataFrame:
+BAR_INPUT_FIELDS = ["trade_id", "symbol", "ts", "seq", "price", "size", "received_at"]
+
+
+def dedupe_ticks(ticks: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per trade_id: the earliest delivery.
 
     Drops trades without price or size; ties between deliveries go to the
-    smallest seq, ts, symbol, price and size.
+    smallest seq, ts, symbol, price and size. ``fields`` limits the columns
+    kept (and so read and shuffled); by default all trade columns are kept.
     """
     usable = ticks.where(F.col("price").isNotNull() & F.col("size").isNotNull())
-    fields = [c for c in TICK_FIELDS if c in ticks.columns]
+    fields = fields or [c for c in TICK_FIELDS if c in ticks.columns]
     return first_by(usable, ["trade_id"],
                     ["received_at", "seq", "ts", "symbol", "price", "size"],
                     fields)

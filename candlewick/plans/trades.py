@@ -15,15 +15,20 @@ from candlewick.operators import bars as B
 from candlewick.operators import leaders as L
 from candlewick.operators import rsi as R
 from candlewick.operators import windows as W
-from candlewick.operators.clean import dedupe_ticks
+from candlewick.operators.clean import BAR_INPUT_FIELDS, dedupe_ticks
 from candlewick.session import use_utc
 from candlewick.sources import tables
 
 
-def load_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean trades from ``<folder>/ticks.parquet``, one row per trade_id."""
+def load_trades(spark: SparkSession, folder: str,
+                fields: list[str] | None = BAR_INPUT_FIELDS) -> DataFrame:
+    """Clean trades from ``<folder>/ticks.parquet``, one row per trade_id.
+
+    By default only the columns bars are built from are kept, so the scan
+    and the shuffle carry nothing else; ``fields=None`` keeps every column.
+    """
     use_utc(spark)
-    return dedupe_ticks(tables.ticks(spark, folder))
+    return dedupe_ticks(tables.ticks(spark, folder), fields)
 
 
 def minute_bars_from_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +38,7 @@ def minute_bars_from_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def regular_hours_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Trades made in the regular New York session."""
-    return B.regular_hours(load_trades(spark, folder)).select(*tables.TICK_COLUMNS)
+    return B.regular_hours(load_trades(spark, folder, None)).select(*tables.TICK_COLUMNS)
 
 
 def session_bars(spark: SparkSession, folder: str) -> DataFrame:
