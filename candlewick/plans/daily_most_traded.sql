@@ -2,7 +2,9 @@ WITH trades AS (
   SELECT trade_id, symbol, ts, seq, price, size, venue, cond, received_at
   FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY trade_id ORDER BY received_at, seq, ts, symbol, price, size) AS pick
+      PARTITION BY trade_id
+      ORDER BY received_at, seq, ts, symbol, price, size, venue NULLS FIRST, cond NULLS FIRST)
+        AS pick
     FROM ticks
     WHERE price IS NOT NULL AND size IS NOT NULL)
   WHERE pick = 1),
