@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.windows import flatten_window
-
 
 def top_profit(profits: DataFrame) -> DataFrame:
     """Per window, the symbol with the greatest profit above 0 and that profit.
@@ -56,7 +54,3 @@ def leader_counts(winners: DataFrame, presence: DataFrame) -> DataFrame:
     return (wins.join(windows, "symbol")
             .select("symbol", "wins", "windows",
                     (F.col("wins") / F.col("windows")).alias("win_share")))
-
-
-__all__ = ["top_profit", "top_volume", "rank_within_window", "leader_counts",
-           "flatten_window"]
