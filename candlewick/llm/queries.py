@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import decontaminate, jaccard, mixing, sharding, toxicity
+from candlewick.llm import (decontaminate, jaccard, language, licenses, lines, mixing, pages, repeats, sharding,
+                            toxicity)
 from candlewick.sources.tables import read_table
 
 #: Share of labelled rows that stays out of training: crc32 of the doc_id modulo 5 is 0.
 TOXICITY_FOLDS = 5
+#: Of four folds by crc32 of the doc_id, the one that language learning never sees.
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 SHARDS = 24
 
 
@@ -20,6 +23,39 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled texts outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _fold(LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
+    network = language.learn(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"),
+                       language.language(F.col("text").cast("string"), network).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once 100-byte strings seen earlier are removed."""
+    return repeats.without_repeats(read_table(spark, folder, "documents"), 100).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept; sources stand for hosts."""
+    return lines.quality(read_table(spark, folder, "documents"), host="source").select(
+        "doc_id", *lines.COUNTS, "base_failed", "kept", "common_words")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents, with coverage and span."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
     docs = read_table(spark, folder, "documents")
