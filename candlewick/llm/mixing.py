@@ -87,8 +87,8 @@ def fly(chance: np.ndarray, size: np.ndarray, draws: np.ndarray) -> np.ndarray:
 
 
 def land(chance: np.ndarray, size: np.ndarray, due: float) -> np.ndarray:
-    """Settle the open documents, then swap short ones until the words taken are
-    within the shortest document of ``due``. Sizes are in descending order."""
+    """Settle the open documents, then swap ever shorter ones where that brings the
+    words taken nearer to ``due``. Sizes are in descending order."""
     taken = np.round(chance)
     excess = float(taken @ size) - due
     for k, s in enumerate(size.tolist()):

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ SHARE_BYTES, SORT_BYTES = 32 << 20, 1 << 20
 POSITION_BITS = 21
 DIGITS = 4
 
-#: An anchor's hash, the row, the first window that names it and their number.
+#: An anchor's hash, the row and its document's rank (0 until windows are sorted), the first
+#: window that names the anchor and how many do.
 ENTRY = np.dtype([("anchor", "u8"), ("row", "i8"), ("doc", "i8"), ("start", "i8"), ("count", "u1")])
 PACKED = "part long, known boolean, entries binary, context binary"
 
@@ -88,14 +90,37 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     return hashed[at[first]], first, np.bincount(ends, minlength=len(first))
 
 
+def packed(data: bytes) -> bytes:
+    """``data`` compressed, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _pack_entries(entries: np.ndarray) -> bytes:
+    """Field by field, which compresses far better than entry by entry."""
+    return packed(b"".join(np.ascontiguousarray(entries[name]).tobytes() for name in ENTRY.names))
+
+
+def _unpack_entries(data: bytes) -> np.ndarray:
+    data = unpacked(data)
+    entries, at = np.empty(len(data) // ENTRY.itemsize, ENTRY), 0
+    for name in ENTRY.names:
+        entries[name] = np.frombuffer(data, ENTRY[name], len(entries), at)
+        at += ENTRY[name].itemsize * len(entries)
+    return entries
+
+
 def _emit(parts: np.ndarray, known: bool, entries: np.ndarray, context: list[bytes] | None = None):
     order = np.argsort(parts, kind="stable")
     cuts = np.flatnonzero(np.diff(parts[order])) + 1
     groups = np.split(order, cuts) if len(order) else []
     return pa.RecordBatch.from_arrays([
         pa.array([int(parts[g[0]]) for g in groups], pa.int64()), pa.array([known] * len(groups), pa.bool_()),
-        pa.array([entries[g].tobytes() for g in groups], pa.binary()),
-        pa.array([b"".join([context[k] for k in g]) if context else b"" for g in groups], pa.binary())],
+        pa.array([_pack_entries(entries[g]) for g in groups], pa.binary()),
+        pa.array([packed(b"".join([context[k] for k in g])) if context else None for g in groups], pa.binary())],
         ["part", "known", "entries", "context"])
 
 
@@ -104,14 +129,14 @@ def _scan(length: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
-            row, doc = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row_key", "rank_id"))
+            row = batch.column("row_key").to_numpy(zero_copy_only=False)
             found = []
             for i, j, start, end in _pieces(offsets, length):
                 bounds = np.clip(offsets[i:j + 1], start, end) - start
                 hashed, first, count = anchors(data[start:end], bounds, length)
                 text = np.searchsorted(offsets[i:j + 1], first + start, side="right") - 1 + i
                 entries = np.empty(len(first), ENTRY)
-                entries["anchor"], entries["row"], entries["doc"] = hashed, row[text], doc[text]
+                entries["anchor"], entries["row"], entries["doc"] = hashed, row[text], 0
                 entries["start"], entries["count"] = first + start - offsets[text], count
                 found.append(entries)
             if not found:
@@ -127,7 +152,7 @@ def _scan(length: int, parts: int):
 
 def _entries(table: pa.Table, known: bool) -> np.ndarray:
     chosen = table.filter(pa.compute.equal(table.column("known"), known)).column("entries").to_pylist()
-    return np.frombuffer(b"".join(chosen), ENTRY)
+    return np.concatenate([np.empty(0, ENTRY), *map(_unpack_entries, chosen)])
 
 
 def _repeated(table: pa.Table) -> pa.Table:
@@ -209,8 +234,8 @@ def _sort(length: int):
         known = _entries(table, True)
         rows, starts, ends = [known["row"]], [known["start"]], [known["start"] + known["count"] + length - 1]
         entries = _entries(table, False)
-        context = np.frombuffer(b"".join(table.filter(pa.compute.invert(table.column("known")))
-                                         .column("context").to_pylist()), np.uint8)
+        held = table.filter(pa.compute.invert(table.column("known"))).column("context").to_pylist()
+        context = np.frombuffer(b"".join(map(unpacked, held)), np.uint8)
         sizes = entries["count"].astype(np.int64) + length - 1
         base = np.cumsum(sizes) - sizes
         order = np.argsort(entries["anchor"], kind="stable")
