@@ -47,6 +47,12 @@ def in_regular_session(ts: Column, tz: str | Column = NEW_YORK,
             & (minute_of_day < close_minute))
 
 
+def known_zone(tz: Column) -> Column:
+    """True when ``tz`` names a time zone; conversions throw on any other name."""
+    noon = F.concat(F.lit("2024-01-01 12:00:00 "), tz)
+    return F.try_to_timestamp(noon, F.lit(WALL_CLOCK_FORMAT + " VV")).isNotNull()
+
+
 def wall_clock_to_utc(text: Column, tz: str | Column = NEW_YORK) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' local wall time at ``tz`` into a UTC instant.
 

@@ -23,3 +23,17 @@ def whole_volume(text: Column) -> Column:
     """Text to a whole share count ('12.0' is 12); null unless a whole finite number."""
     wide = text.try_cast(WIDE)
     return F.when(wide == F.floor(wide), wide.try_cast("bigint"))
+
+
+#: JSON as the standard has it; Spark's parser would also take single quotes.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def only_json_value(text: Column) -> Column:
+    """``text`` if it is one JSON value and nothing else, else null.
+
+    Spark's parser stops after the first value. Put in brackets, text with more
+    behind its value is either no array or one of several entries.
+    """
+    entries = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.when(F.size(entries) == 1, text)

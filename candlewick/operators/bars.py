@@ -100,8 +100,8 @@ def latest_bars(bars: DataFrame, n: int) -> DataFrame:
 
 
 def normalise_symbol(symbol):
-    """A symbol as typed by a user: trimmed and upper-cased."""
-    return F.upper(F.trim(symbol))
+    """A symbol as typed by a user: trimmed of all white space and upper-cased."""
+    return F.upper(F.regexp_replace(symbol, r"^\s+|\s+$", ""))
 
 
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ Three flavours, all with a period count ``periods`` (10 by default):
 
 Window sums are Spark aggregates. The recurrences run per (symbol, chunk)
 with ``applyInPandas`` (see ``operators.sequence``): each chunk starts from
-a warm-up over the rows before it, long enough that the smoothing has
-forgotten its start, so chunks are independent and bounded in size.
+a warm-up over the rows before it, long enough that nothing older is left in
+a double (see ``smoothing_lookback``), so chunks are independent and bounded.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from candlewick._shipping import ship_with_tasks
 from candlewick.functions.rsi import rsi_value, rsi_zone
-from candlewick.operators.sequence import (DEFAULT_CHUNK_ROWS, DEFAULT_LOOKBACK,
-                                           number_rows, with_lookback)
+from candlewick.operators.sequence import (DEFAULT_CHUNK_ROWS, number_rows,
+                                           smoothing_lookback, with_lookback)
 from candlewick.operators.windows import flatten_window
 
 RSI_WINDOW = ("10 minutes", "1 minute")
@@ -152,7 +152,7 @@ def _wilder_chunk(periods: int, basis: str):
 
 def rsi_smoothed(bars: DataFrame, periods: int = PERIODS, length: str = RSI_WINDOW[0],
                  slide: str = RSI_WINDOW[1], chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                 lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+                 lookback: int | None = None) -> DataFrame:
     """Smoothed RSI per symbol over sliding windows, after warm-up."""
     sums = warmed_up(gain_loss(bars, length, slide), bars)
     return smooth_window_sums(sums, periods, chunk_rows, lookback)
@@ -160,12 +160,12 @@ def rsi_smoothed(bars: DataFrame, periods: int = PERIODS, length: str = RSI_WIND
 
 def smooth_window_sums(sums: DataFrame, periods: int = PERIODS,
                        chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                       lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+                       lookback: int | None = None) -> DataFrame:
     """Fold (window_start, window_end, symbol, gain_sum, loss_sum) rows in window order."""
     numbered = number_rows(
         sums.select("symbol", "window_start", "window_end", "gain_sum", "loss_sum"),
         "symbol", "window_start")
-    chunks = (with_lookback(numbered, chunk_rows, lookback)
+    chunks = (with_lookback(numbered, chunk_rows, lookback or smoothing_lookback(periods))
               .select("symbol", "chunk", "seq", "own",
                       F.unix_micros("window_start").alias("t"),
                       F.unix_micros("window_end").alias("t_end"), "gain_sum", "loss_sum"))
@@ -180,7 +180,7 @@ def smooth_window_sums(sums: DataFrame, periods: int = PERIODS,
 
 def rsi_wilder(bars: DataFrame, periods: int = PERIODS, basis: str = "intrabar",
                chunk_rows: int = DEFAULT_CHUNK_ROWS,
-               lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+               lookback: int | None = None) -> DataFrame:
     """Wilder's RSI per symbol and bar, from the ``periods``-th change on.
 
     ``basis`` is 'intrabar' (close - open of each bar) or 'close_to_close'
@@ -196,7 +196,7 @@ def rsi_wilder(bars: DataFrame, periods: int = PERIODS, basis: str = "intrabar",
         cols.append((F.col("close") * units).cast("long").alias("close_units"))
     numbered = number_rows(bars.select(*cols), "symbol", "ts")
     value = "change_units" if basis == "intrabar" else "close_units"
-    chunks = (with_lookback(numbered, chunk_rows, lookback + 1)
+    chunks = (with_lookback(numbered, chunk_rows, (lookback or smoothing_lookback(periods)) + 1)
               .select("symbol", "chunk", "seq", "own", F.unix_micros("ts").alias("t"), value))
     folded = (chunks.groupBy("symbol", "chunk")
               .applyInPandas(_wilder_chunk(periods, basis), FOLD_SCHEMA))

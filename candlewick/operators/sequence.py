@@ -18,11 +18,21 @@ same value it would get from one pass over the whole key.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 100_000
-DEFAULT_LOOKBACK = 1_000
+
+
+def smoothing_lookback(periods: int) -> int:
+    """Rows after which a smoothed average of ``periods`` keeps nothing of an older row.
+
+    Each row scales older ones by (periods - 1) / periods; past this many rows the
+    product is below the smallest double, so a longer history changes no bit.
+    """
+    return 1 if periods <= 1 else math.ceil(745.2 / -math.log1p(-1 / periods)) + periods
 
 
 def number_rows(df: DataFrame, key: str, order: str,
@@ -44,7 +54,7 @@ def number_rows(df: DataFrame, key: str, order: str,
 
 
 def with_lookback(df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                  lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+                  lookback: int = 0) -> DataFrame:
     """Assign rows to chunks, copying each row into the chunks that look back on it.
 
     Adds ``chunk`` and ``own`` (true in the row's own chunk, false in copies).

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.clock import NEW_YORK, wall_clock_to_utc
-from candlewick.functions.feed import price, whole_volume
+from candlewick.functions.clock import NEW_YORK, known_zone, wall_clock_to_utc
+from candlewick.functions.feed import STRICT_JSON, only_json_value, price, whole_volume
 
 ENTRY_FIELDS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close"}
 VOLUME_FIELD = "5. volume"
@@ -28,13 +28,14 @@ def payload_series(payloads: DataFrame) -> DataFrame:
     Columns added: has_body (a JSON object), series (map of raw entries, null
     when there is none), interval, symbol, zone, note.
     """
-    top = F.from_json("body", "map<string,string>")
+    top = F.from_json(only_json_value(F.col("body")), "map<string,string>", STRICT_JSON)
     with_top = payloads.withColumn("_top", top)
     series_entry = F.map_filter("_top", lambda k, v: k.startswith("Time"))
     meta = F.from_json(F.col("_top")["Meta Data"], "map<string,string>")
     zone_text = meta["6. Time Zone"]
     zone = F.coalesce(F.when(zone_text == "US/Eastern", F.lit(NEW_YORK)).otherwise(zone_text),
                       F.lit(NEW_YORK))
+    zone = F.when(known_zone(zone), zone)  # without a zone no entry has a time, so all are rejects
     return (with_top
             .withColumn("_series_key", F.try_element_at(F.map_keys(series_entry), F.lit(1)))
             .withColumn("_series_text", F.try_element_at(F.map_values(series_entry), F.lit(1)))

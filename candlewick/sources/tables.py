@@ -77,22 +77,13 @@ def events_as_ticks(events: DataFrame) -> DataFrame:
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` of ``folder`` read as a file stream (new files become new rows)."""
+    """Table ``name`` of ``folder`` read as a file stream (new files become new rows).
+
+    The table may be one file or a folder of part files. A stream can't start at
+    a single file, so the path is a pattern that only this table matches.
+    """
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer partitions than cores.
-
-    JSON parsing is CPU-bound per row; a small table stored as one file
-    would otherwise be parsed by one task. Large inputs already have many
-    partitions and are left as they are (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return reader.parquet(os.path.join(folder, f"{name}.parque[t]"))

@@ -30,17 +30,15 @@ from candlewick.streaming.tables import table_path, with_batch_column
 WATERMARK_DELAY = "2 minutes"
 
 
-def bars_stream(spark: SparkSession, root: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+def bars_stream(spark: SparkSession, root: str) -> DataFrame:
     """The on-time ingested bars as a stream, watermarked on bar time.
 
     Duplicates can only come from a retried ingest batch; dropping them on
-    (symbol, ts) within the watermark keeps the analyses exactly-once.
+    (symbol, ts) within the watermark keeps the analyses exactly-once. Every
+    trigger takes all files there are: a part of an ingest batch would move the
+    watermark past bars of the same batch that are still unread.
     """
-    reader = spark.readStream.schema(with_batch_column(BARS_SCHEMA))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.parquet(table_path(root, "bars"))
+    return (spark.readStream.schema(with_batch_column(BARS_SCHEMA)).parquet(table_path(root, "bars"))
             .where(~F.col("late"))
             .select("symbol", "ts", "open", "high", "low", "close", "volume")
             .withWatermark("ts", WATERMARK_DELAY)

@@ -17,7 +17,6 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
                                TimestampType)
 
 from candlewick.sources.payloads import ingest_payload_bars, payload_series, series_entries
-from candlewick.sources.tables import spread
 from candlewick.streaming.tables import (ensure_table, merge_first_wins, table_path,
                                          with_batch_column, write_batch)
 
@@ -40,7 +39,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     Bodies are parsed once: the parsed series are kept for the batch and
     both the counts and the entries are derived from them.
     """
-    series = payload_series(spread(batch)).persist()
+    series = payload_series(batch).persist()
     entries = series_entries(series).persist()
     try:
         counts = series.agg(

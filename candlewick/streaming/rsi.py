@@ -93,8 +93,8 @@ def _rsi_state_fn(length: int, periods: int):
             for t, c in zip(pdf["t"].tolist(), pdf["change_units"].tolist()):
                 bars.setdefault(int(t), int(c))
         watermark = state.getCurrentWatermarkMs() * 1000
-        if first_ts is None and bars:
-            first_ts = min(bars)
+        if bars:  # later batches may bring earlier bars that are still on time
+            first_ts = min(bars) if first_ts is None else min(first_ts, *bars)
         rows = []
         if bars:
             rows, next_start, avg = fold_ready_windows(bars, first_ts, next_start, watermark,
