@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.bars import watchlist_entries
 from candlewick.operators.rsi import rsi_wilder
+from candlewick.plans.ingest import analyses_of_arrivals
 from candlewick.sinks.reports import plain_number
 from candlewick.sources.payloads import flatten_payloads, payload_rejects
 from candlewick.sources.snapshots import parse_snapshots, snapshot_rejects
@@ -102,3 +103,15 @@ def test_large_and_small_profits_print_in_full(spark):
 def test_watchlist_symbols_lose_all_white_space(spark):
     rows = spark.createDataFrame([(1, "\taaa \r\n"), (1, "AAA")], "watchlist_id long, symbol string")
     assert [r.symbol for r in watchlist_entries(rows).collect()] == ["AAA"]
+
+
+def test_analyses_by_arrival_count_every_copy(spark):
+    row = "AAA", "2024-01-02 15:01:00", "2024-01-02 09:00:00"
+    rows = spark.createDataFrame([(*row, 10, 12, 5), (*row, 10, 12, 5), (*row, 10, 15, 1)],
+                                 "symbol string, arrival_ts string, ts string, open int, close int, volume long")
+    rows = rows.withColumns({"arrival_ts": F.col("arrival_ts").cast("timestamp"), "ts": F.col("ts").cast("timestamp"),
+                             "open": F.col("open").cast("decimal(18,4)"), "close": F.col("close").cast("decimal(18,4)")})
+    got = {(r.analysis, r.window_start.minute, r.value) for r in analyses_of_arrivals(rows).collect()}
+    assert {(a, m, v) for a, m, v in got if a != "rsi"} == {
+        ("sma", 55, 13.0), ("sma", 0, 13.0), ("profit", 55, 3.0), ("profit", 0, 3.0), ("volume", 0, 11.0)}
+    assert {(m, v) for a, m, v in got if a == "rsi"} == {(1, 100.0)}
