@@ -167,8 +167,12 @@ class TemplateIndex:
                 for template, start in self.candidates(grams, at):
                     low = max(first, start - BAND)
                     own = self.words[template]
-                    matched, a, b = align(own, hashed[low:min(last, start + len(own) + BAND)])
+                    # Words missing before the text's first keep their place, so the band stays centred.
+                    missing = low - (start - BAND)
+                    near = np.concatenate([np.zeros(missing, np.uint64), hashed[low:min(last, start + len(own) + BAND)]])
+                    matched, a, b = align(own, near)
                     if matched >= coverage * len(own):
+                        low -= missing
                         matches.append((matched, matched / len(own), low + a, low + b, template))
                 taken: list[tuple[int, int]] = []
                 for _, share, a, b, template in sorted(matches, key=lambda m: (-m[0], -m[1], m[2], m[4])):

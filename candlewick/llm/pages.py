@@ -160,13 +160,14 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, length: int = STRING,
 def _settle(table: pa.Table) -> pa.Table:
     """Take repeated strings out of the pages of one host."""
     found = table.column("blocks").to_pylist()
-    tokens = [(k, b, w) for k, page in enumerate(found) for b, block in enumerate(page) for w in block.split(" ")]
-    numbers: dict[str, int] = {}
+    # A block ends with a token of its own, so no repeated string reaches into the next block.
+    tokens = [(k, b, w) for k, page in enumerate(found) for b, block in enumerate(page) for w in [*block.split(" "), (k, b)]]
+    numbers: dict[str | tuple[int, int], int] = {}
     ids = np.array([numbers.setdefault(w, len(numbers)) for _, _, w in tokens], np.int64)
     common = repeated_tokens(ids, np.array([k for k, _, _ in tokens], np.int64)).tolist()
     kept = [[[] for _ in page] for page in found]
     for (k, b, w), gone in zip(tokens, common, strict=True):
-        if not gone:
+        if not gone and isinstance(w, str):
             kept[k][b].append(w)
     texts = ["\n\n".join(" ".join(b) for b in page if b) for page in kept]
     return pa.table({"page_id": table.column("page_id"), "url": table.column("url"), "text": pa.array(texts, pa.string())})
