@@ -20,7 +20,7 @@ from candlewick._shipping import ship_with_tasks
 from candlewick.llm.storage import stored
 
 #: Documents that fly together at most (about).
-GROUP = 20_000
+GROUP = 2_000
 #: Most times that a source's words are taken.
 MOST = 3
 
