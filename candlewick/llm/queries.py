@@ -64,7 +64,7 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
                        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"))
     return sharding.sharded(slim, SHARDS).select(
         "doc_id", F.col("bytes").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard",
-        F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
