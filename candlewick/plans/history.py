@@ -15,7 +15,7 @@ from candlewick.operators import rsi as R
 from candlewick.operators import windows as W
 from candlewick.operators.clean import clean_bars, dedupe_bars
 from candlewick.operators.sequence import sma_periods as sma_last_n
-from candlewick.session import run_folder, use_utc
+from candlewick.session import computed_once, run_folder, use_utc
 from candlewick.sinks.reports import report_line, write_reports
 from candlewick.sources import tables
 
@@ -220,6 +220,6 @@ def report_files(spark: SparkSession, folder: str) -> DataFrame:
     Files are named '<kind>_<window end in epoch milliseconds>.txt'; a replay
     of the same history writes the same names.
     """
-    reports = report_lines(spark, folder)
+    reports = computed_once(report_lines(spark, folder), "report_rows")
     write_reports(reports, run_folder(spark, "report_lines"))
     return reports

@@ -62,17 +62,26 @@ def live_top_volume(bars: DataFrame) -> DataFrame:
 
 def _results_writer(results_path: str, reports_path: str | None, kind: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_date", F.to_date("window_start"))
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_date", "batch_id").parquet(results_path))
-        if reports_path is not None:
+        if reports_path is None:
+            write_results(batch, batch_id)
+            return
+        batch = batch.persist()  # results and reports come from one run of the batch
+        try:
+            write_results(batch, batch_id)
             value = "profit" if kind == "profit" else "volume"
             reports = batch.select(F.lit(kind).alias("kind"), "window_end",
                                    report_line(F.lit(kind), F.col("symbol"),
                                                F.col(value).cast("double"),
                                                F.col("window_end")).alias("line"))
             write_reports(reports, reports_path)
+        finally:
+            batch.unpersist()
+
+    def write_results(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("window_date", F.to_date("window_start"))
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_date", "batch_id").parquet(results_path))
     return write
 
 

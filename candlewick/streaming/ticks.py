@@ -6,10 +6,13 @@ Trades arrive as a stream in delivery order. Each micro-batch:
    ``max_delay`` after they were made;
 2. keeps one delivery per trade_id: the earliest in the batch (ties to the
    smallest seq, ts, symbol, price, size), and only if no earlier batch
-   stored that trade;
+   stored that trade on the same UTC day (a repeat keeps its trade's time);
 3. recomputes every (symbol, minute) bar that gained a trade from all
    stored trades of that minute and writes it as a new revision.
 
+Trades are stored by UTC day, and a batch opens only the days it has trades of,
+so its cost doesn't grow with the history behind it.
+
 The current table is the latest revision per (symbol, ts). A late or
 repeated trade therefore revises its bar instead of being lost or counted
 twice, and a restart (checkpoint + idempotent batch writes) neither loses
@@ -21,20 +24,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from candlewick.operators.bars import ticks_to_bars
 from candlewick.operators.clean import first_by
-from candlewick.streaming.tables import (ensure_table, latest_version, merge_first_wins,
-                                         read_before, table_path, write_batch)
+from candlewick.streaming.tables import (ensure_table, latest_version, table_path,
+                                         with_batch_column, write_batch)
 
 PRICE = DecimalType(18, 4)
 TRADES_SCHEMA = StructType([
     StructField("trade_id", LongType()), StructField("symbol", StringType()),
     StructField("ts", TimestampType()), StructField("seq", LongType()),
     StructField("price", PRICE), StructField("size", LongType()),
-    StructField("received_at", TimestampType()), StructField("minute", TimestampType())])
+    StructField("received_at", TimestampType()), StructField("minute", TimestampType()),
+    StructField("day", IntegerType())])
 BAR_SCHEMA = StructType([
     StructField("symbol", StringType()), StructField("ts", TimestampType()),
     StructField("open", PRICE), StructField("high", PRICE), StructField("low", PRICE),
@@ -43,6 +47,17 @@ BAR_SCHEMA = StructType([
 MAX_DELAY = "1 day"
 
 
+def stored_trades(spark: SparkSession, root: str, days: list[int]) -> DataFrame:
+    """Trades stored for these days (counted from 1970 in UTC); no other day is even listed."""
+    path, conf = table_path(root, "trades"), spark._jsc.hadoopConfiguration()
+    folders = [spark._jvm.org.apache.hadoop.fs.Path(f"{path}/day={day}") for day in days]
+    held = [f.toString() for f in folders if f.getFileSystem(conf).exists(f)]
+    schema = with_batch_column(TRADES_SCHEMA)
+    if not held:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*held)
+
+
 def process_batch(batch: DataFrame, batch_id: int, root: str,
                   max_delay: str = MAX_DELAY) -> None:
     """Fold one micro-batch of trade prints into the bars table."""
@@ -52,11 +67,15 @@ def process_batch(batch: DataFrame, batch_id: int, root: str,
     earliest = first_by(usable, ["trade_id"],
                         ["received_at", "seq", "ts", "symbol", "price", "size"],
                         ["trade_id", "symbol", "ts", "seq", "price", "size", "received_at"])
+    day = F.floor(F.unix_seconds("ts") / 86400).cast("int").alias("day")
     earliest = earliest.withColumn("minute", F.window("ts", "1 minute").start)
-    new_trades = merge_first_wins(earliest, ["trade_id"], table_path(root, "trades"),
-                                  TRADES_SCHEMA, batch_id)
-    touched = new_trades.select("symbol", "minute").distinct()
-    stored = read_before(spark, table_path(root, "trades"), TRADES_SCHEMA, batch_id + 1)
+    days = sorted(r["day"] for r in usable.select(day).distinct().collect())
+    known = stored_trades(spark, root, days).where(F.col("batch_id") < batch_id)
+    fresh = earliest.select("*", day).join(known.select("trade_id", "day"), ["trade_id", "day"], "left_anti")
+    write_batch(fresh, table_path(root, "trades"), batch_id, "day")
+
+    stored = stored_trades(spark, root, days).where(F.col("batch_id") <= batch_id)
+    touched = stored.where(F.col("batch_id") == batch_id).select("symbol", "minute").distinct()
     window_trades = stored.join(touched, ["symbol", "minute"], "left_semi")
     bars = ticks_to_bars(window_trades)
     write_batch(bars.select(*[f.name for f in BAR_SCHEMA.fields]), table_path(root, "bars"),
@@ -68,7 +87,6 @@ def start_tick_bars(ticks: DataFrame, root: str, checkpoint: str,
                     processing_time: str = "60 seconds") -> StreamingQuery:
     """Start keeping ``root``'s bars table current from a stream of ticks rows."""
     spark = ticks.sparkSession
-    ensure_table(spark, table_path(root, "trades"), TRADES_SCHEMA)
     ensure_table(spark, table_path(root, "bars"), BAR_SCHEMA)
     writer = (ticks.writeStream
               .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root))
