@@ -79,23 +79,13 @@ def latest_bar(bars: DataFrame) -> DataFrame:
 def latest_bars(bars: DataFrame, n: int) -> DataFrame:
     """The newest ``n`` bars of every symbol, numbered ``rn`` from 1 = newest.
 
-    A symbol's history is never sorted in one task: per (symbol, day) counts
-    find the day from which on each symbol has its newest ``n`` bars, and only
-    bars from that day on are ranked.
+    One pass over ``bars``: each task keeps the newest ``n`` of every symbol it
+    holds before rows are exchanged, so a symbol's history never meets in one
+    task. Spark does so for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    (1,000 by default); raise that setting together with ``n``.
     """
-    day = F.window("ts", "1 day").start
-    per_day = bars.groupBy("symbol", day.alias("day")).agg(F.count(F.lit(1)).alias("n_day"))
-    newer = Window.partitionBy("symbol").orderBy(F.desc("day")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    cutoff = (per_day
-              .withColumn("n_newer", F.coalesce(F.sum("n_day").over(newer), F.lit(0)))
-              .where(F.col("n_newer") < n)
-              .groupBy("symbol").agg(F.min("day").alias("from_day")))
-    recent = (bars.join(cutoff, "symbol")
-              .where(F.col("ts") >= F.col("from_day"))
-              .drop("from_day"))
     by_newest = Window.partitionBy("symbol").orderBy(F.desc("ts"))
-    return (recent.withColumn("rn", F.row_number().over(by_newest))
+    return (bars.withColumn("rn", F.row_number().over(by_newest))
             .where(F.col("rn") <= n))
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick._shipping import ship_with_tasks
@@ -212,10 +212,8 @@ def with_zone(rsi_rows: DataFrame) -> DataFrame:
 def zone_counts(zoned: DataFrame) -> DataFrame:
     """Rows per (symbol, zone), null zone included, and their share of the symbol."""
     per_zone = zoned.groupBy("symbol", "zone").agg(F.count(F.lit(1)).alias("n_windows"))
-    per_symbol = zoned.groupBy("symbol").agg(F.count(F.lit(1)).alias("_total"))
-    return (per_zone.join(per_symbol, "symbol")
-            .select("symbol", "zone", "n_windows",
-                    (F.col("n_windows") / F.col("_total")).alias("share")))
+    total = F.sum("n_windows").over(Window.partitionBy("symbol"))  # of one row per zone
+    return per_zone.withColumn("share", F.col("n_windows") / total)
 
 
 ship_with_tasks(__name__)

@@ -47,6 +47,18 @@ def test_python_runs_only_in_the_rsi_fold(spark, folder):
         assert "Pandas" not in plan and "Python" not in plan, name
 
 
+def test_newest_bars_are_cut_before_the_exchange_in_one_scan(spark, folder):
+    plan = plan_of(history.newest_100_bars(spark, folder))
+    assert plan.count("WindowGroupLimit") == 2 and plan.count("FileScan") == 1
+
+
+def test_zone_counts_run_one_fold(spark, folder):
+    once = plan_of(history.rsi_zones(spark, folder))
+    counts = plan_of(history.rsi_zone_counts(spark, folder))
+    assert counts.count("FlatMapGroupsInPandas") == 1
+    assert counts.count("FileScan") == once.count("FileScan")
+
+
 def test_trade_scans_read_only_used_columns(spark, folder):
     plan = plan_of(trades.trade_top_volume(spark, folder))
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
