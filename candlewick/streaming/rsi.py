@@ -14,7 +14,8 @@ symbol's first bar time and the two smoothed averages. On every call:
    flushes when the watermark moves on.
 
 The state survives restarts through the query checkpoint, so averages
-resume instead of starting from zero.
+resume instead of starting from zero. It also holds the averages of the last
+window with an RSI, which tell whether a window's zone is new to the symbol.
 """
 
 from __future__ import annotations
@@ -28,14 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlewick._shipping import ship_with_tasks
-from candlewick.functions.rsi import rsi_value
+from candlewick.functions.rsi import rsi_value, rsi_zone
+from candlewick.operators.bars import watchlist_entries
 
 MINUTE_US = 60_000_000
 UNITS = 10_000
 STATE_SCHEMA = ("bar_ts array<long>, bar_change array<long>, first_ts long, "
-                "next_start long, avg_gain double, avg_loss double, started boolean")
+                "next_start long, avg_gain double, avg_loss double, started boolean, "
+                "last_gain double, last_loss double")
 OUTPUT_SCHEMA = ("symbol string, window_start long, window_end long, avg_gain double, "
-                 "avg_loss double")
+                 "avg_loss double, last_gain double, last_loss double")
 
 
 def fold_ready_windows(bars: dict, first_ts: int, next_start: int | None, watermark: int,
@@ -84,11 +87,11 @@ def _rsi_state_fn(length: int, periods: int):
              state: GroupState) -> Iterator[pd.DataFrame]:
         symbol = key[0]
         if state.exists:
-            bar_ts, bar_change, first_ts, next_start, ag, al, started = state.get
+            bar_ts, bar_change, first_ts, next_start, ag, al, started, *last = state.get
             bars = {int(t): int(c) for t, c in zip(bar_ts, bar_change)}
             avg = (ag, al) if started else None
         else:
-            bars, first_ts, next_start, avg = {}, None, None, None
+            bars, first_ts, next_start, avg, last = {}, None, None, None, (0.0, 0.0)
         for pdf in batches:
             for t, c in zip(pdf["t"].tolist(), pdf["change_units"].tolist()):
                 bars.setdefault(int(t), int(c))
@@ -99,31 +102,34 @@ def _rsi_state_fn(length: int, periods: int):
         if bars:
             rows, next_start, avg = fold_ready_windows(bars, first_ts, next_start, watermark,
                                                        length, periods, avg)
+        before = []
+        for row in rows:
+            before.append(last)
+            if row[2] or row[3]:  # without both there is no RSI
+                last = row[2:]
         if next_start is not None:
             bars = {t: c for t, c in bars.items() if t >= next_start}
         if bars:
             starts_open = [max(t - t % MINUTE_US - length + MINUTE_US, first_ts,
                                next_start or first_ts) for t in bars]
             state.update((list(bars), list(bars.values()), first_ts, next_start,
-                          avg[0] if avg else 0.0, avg[1] if avg else 0.0, avg is not None))
+                          avg[0] if avg else 0.0, avg[1] if avg else 0.0, avg is not None, *last))
             state.setTimeoutTimestamp(max(min(starts_open) + length, watermark + 1000) // 1000)
         elif state.exists or avg is not None:
             state.update(([], [], first_ts, next_start, avg[0] if avg else 0.0,
-                          avg[1] if avg else 0.0, avg is not None))
+                          avg[1] if avg else 0.0, avg is not None, *last))
         if rows:
             yield pd.DataFrame({"symbol": [symbol] * len(rows),
                                 "window_start": [r[0] for r in rows],
                                 "window_end": [r[1] for r in rows],
                                 "avg_gain": [r[2] for r in rows],
-                                "avg_loss": [r[3] for r in rows]})
+                                "avg_loss": [r[3] for r in rows],
+                                "last_gain": [b[0] for b in before],
+                                "last_loss": [b[1] for b in before]})
     return step
 
 
-def live_rsi(bars: DataFrame, periods: int = 10, length_minutes: int = 10) -> DataFrame:
-    """Smoothed RSI rows for windows the watermark has closed.
-
-    ``bars`` must be watermarked on ``ts`` and hold one row per (symbol, ts).
-    """
+def _closed_windows(bars: DataFrame, periods: int, length_minutes: int) -> DataFrame:
     change = ((F.col("close") - F.col("open")) * F.lit(UNITS)).cast("long")
     keyed = bars.select("symbol", F.unix_micros("ts").alias("t"), change.alias("change_units"),
                         "ts")
@@ -133,7 +139,31 @@ def live_rsi(bars: DataFrame, periods: int = 10, length_minutes: int = 10) -> Da
     return folded.select(F.timestamp_micros("window_start").alias("window_start"),
                          F.timestamp_micros("window_end").alias("window_end"), "symbol",
                          "avg_gain", "avg_loss",
-                         rsi_value(F.col("avg_gain"), F.col("avg_loss")).alias("rsi"))
+                         rsi_value(F.col("avg_gain"), F.col("avg_loss")).alias("rsi"),
+                         rsi_value(F.col("last_gain"), F.col("last_loss")).alias("last_rsi"))
+
+
+def live_rsi(bars: DataFrame, periods: int = 10, length_minutes: int = 10) -> DataFrame:
+    """Smoothed RSI rows for windows the watermark has closed.
+
+    ``bars`` must be watermarked on ``ts`` and hold one row per (symbol, ts).
+    """
+    return _closed_windows(bars, periods, length_minutes).drop("last_rsi")
+
+
+def live_watchlist_alerts(bars: DataFrame, watchlists: DataFrame, periods: int = 10,
+                          length_minutes: int = 10) -> DataFrame:
+    """Tell every watchlist when one of its symbols turns overbought or oversold.
+
+    One row per list and closed window whose zone is not neutral and differs from
+    the symbol's zone in its last window with an RSI; the first such window counts.
+    ``watchlists`` is a stored table of entries as users typed them.
+    """
+    zone = rsi_zone(F.col("rsi"))
+    turns = (_closed_windows(bars, periods, length_minutes)
+             .where((zone != "neutral") & ~zone.eqNullSafe(rsi_zone(F.col("last_rsi")))))
+    return (turns.join(watchlist_entries(watchlists), "symbol")
+            .select("watchlist_id", "window_start", "window_end", "symbol", zone.alias("zone"), "rsi"))
 
 
 ship_with_tasks(__name__)
