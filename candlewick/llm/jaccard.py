@@ -70,7 +70,7 @@ def _marks(sets: np.ndarray, first: np.ndarray, like: Similarity) -> tuple[np.nd
     sizes = np.diff(first)
     bounds = like.classes(int(sizes.max(initial=1)))
     own = np.searchsorted(bounds, sizes, side="right") - 1
-    values, owners = [], []
+    values, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]  # for a batch without words
     for step in (0, 1):
         rank = own + step
         low, high = bounds[rank], bounds[rank + 1] - 1
@@ -210,7 +210,9 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
     component_id, the smallest doc_id that the row reaches by links, and
     n_linked, how many distinct texts' sets share the component. A null, empty
     or blank text has no shingles, is linked with nothing and keeps its own
-    doc_id; a null doc_id counts only where a group has no other.
+    doc_id; a null doc_id counts only where a group has no other. Since unrelated
+    texts can share a doc_id, ``component`` identifies the group itself (null
+    without shingles).
     """
     rows = _row_key(docs)
     sketch = stored(rows.mapInArrow(
@@ -243,10 +245,10 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
     labelled = smallest.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = labelled.groupBy("component").agg(F.min("own").alias("component_id"), F.count("*").alias("n_linked"))
     return (sketch.drop("marks")
-            .join(labelled.join(ids, "component").select("node", "component_id", "n_linked"), "node", "left")
+            .join(labelled.join(ids, "component").select("node", "component", "component_id", "n_linked"), "node", "left")
             .select("row_key", "doc_id", "n_shingles",
                     F.coalesce("component_id", "doc_id").alias("component_id"),
-                    F.coalesce("n_linked", F.lit(1)).alias("n_linked")))
+                    F.coalesce("n_linked", F.lit(1)).alias("n_linked"), "component"))
 
 
 def one_per_group(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -255,12 +257,10 @@ def one_per_group(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame
     Texts without words are kept, since they are linked with nothing. Rows that
     repeat both doc_id and text count as one document. Columns are unchanged.
     """
-    groups = similar_groups(docs, like)
-    kept = groups.where("n_shingles = 0 or doc_id <=> component_id").groupBy("row_key").agg(
-        F.min("n_shingles").alias("n"), F.min(F.struct("component_id", "row_key")).alias("group"))
-    # A doc_id that stands for two texts of one group is settled by the row key.
-    first = kept.where("n > 0").groupBy("group.component_id").agg(F.min("row_key").alias("row_key"))
-    keys = first.select("row_key").unionByName(kept.where("n = 0").select("row_key"))
+    alone = F.when(F.col("component").isNull(), F.col("row_key")).alias("alone")
+    # A null doc_id comes last; a doc_id that stands for two texts of one group is settled by the row key.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    keys = similar_groups(docs, like).groupBy("component", alone).agg(F.min(order).alias("first")).select("first.row_key")
     key = F.xxhash64(docs["doc_id"], docs["text"])
     name = "row_key"
     while name in docs.columns:

@@ -95,6 +95,14 @@ def test_one_document_of_each_group_stays(docs, no_docs):
     assert jaccard.one_per_group(no_docs).count() == 0
 
 
+def test_unrelated_texts_with_one_doc_id_all_stay(spark):
+    rng = random.Random(17)
+    rows = [(doc_id, sentence(rng, 40)) for doc_id in (None, None, None, 7, 7, 8)]
+    copies = [(None, rows[3][1]), (9, rows[0][1]), (None, ""), (None, " ")]
+    kept = jaccard.one_per_group(spark.createDataFrame(rows + copies, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[1:] + copies[1:])
+
+
 def test_repeated_strings_equal_brute_force(docs, texts, no_docs):
     got = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
     seen = set()
