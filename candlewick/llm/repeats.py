@@ -124,13 +124,20 @@ def _emit(parts: np.ndarray, known: bool, entries: np.ndarray, context: list[byt
         ["part", "known", "entries", "context"])
 
 
+def _once(rows: np.ndarray) -> np.ndarray:
+    """Which texts of a batch are the first of their row key; the others are the same document again."""
+    first = np.zeros(len(rows), bool)
+    first[np.unique(rows, return_index=True)[1]] = True
+    return first
+
+
 def _scan(length: int, parts: int):
     """Anchors of every text, packed by the task that counts them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             row = batch.column("row_key").to_numpy(zero_copy_only=False)
-            found = []
+            once, found = _once(row), []
             for i, j, start, end in _pieces(offsets, length):
                 bounds = np.clip(offsets[i:j + 1], start, end) - start
                 hashed, first, count = anchors(data[start:end], bounds, length)
@@ -138,7 +145,7 @@ def _scan(length: int, parts: int):
                 entries = np.empty(len(first), ENTRY)
                 entries["anchor"], entries["row"], entries["doc"] = hashed, row[text], 0
                 entries["start"], entries["count"] = first + start - offsets[text], count
-                found.append(entries)
+                found.append(entries[once[text]])
             if not found:
                 continue
             entries = np.concatenate(found)
@@ -175,9 +182,11 @@ def _contexts(length: int, parts: int):
             entries = np.empty(len(inner), ENTRY)
             for name in ("anchor", "start", "count"):
                 entries[name] = inner.field(name).to_numpy(zero_copy_only=False).astype(ENTRY[name])
-            entries["row"] = batch.column("row_key").to_numpy(zero_copy_only=False)[text]
+            row = batch.column("row_key").to_numpy(zero_copy_only=False)
+            entries["row"] = row[text]
             entries["doc"] = batch.column("rank_id").to_numpy(zero_copy_only=False)[text]
             order = np.lexsort((entries["start"], entries["row"], entries["doc"]))
+            order = order[_once(row)[text[order]]]
             seen: set[bytes] = set()
             first, context, again = [], [], []
             for k in order.tolist():

@@ -121,6 +121,12 @@ def test_repeated_strings_equal_brute_force(docs, texts, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_rows_delivered_twice_lose_nothing_to_each_other(docs):
+    once = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
+    twice = repeats.without_repeats(docs.union(docs).coalesce(1)).collect()
+    assert len(twice) == 2 * len(once) and all(r == once[r.doc_id] for r in twice)
+
+
 def test_line_counts_and_common_lines(spark, docs, texts, no_docs):
     got = {r.doc_id: r for r in lines.quality(docs).collect()}
     for i, text in enumerate(texts):
