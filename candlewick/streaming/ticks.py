@@ -6,12 +6,13 @@ Trades arrive as a stream in delivery order. Each micro-batch:
    ``max_delay`` after they were made;
 2. keeps one delivery per trade_id: the earliest in the batch (ties to the
    smallest seq, ts, symbol, price, size), and only if no earlier batch
-   stored that trade on the same UTC day (a repeat keeps its trade's time);
+   stored that trade_id, whatever time it had then;
 3. recomputes every (symbol, minute) bar that gained a trade from all
    stored trades of that minute and writes it as a new revision.
 
-Trades are stored by UTC day, and a batch opens only the days it has trades of,
-so its cost doesn't grow with the history behind it.
+Trades are stored by UTC day, and bars are rebuilt from the days that the batch has
+trades of. Of other days only the trade_ids are read, and only from files whose
+range of ids meets the batch's.
 
 The current table is the latest revision per (symbol, ts). A late or
 repeated trade therefore revises its bar instead of being lost or counted
@@ -47,10 +48,11 @@ BAR_SCHEMA = StructType([
 MAX_DELAY = "1 day"
 
 
-def stored_trades(spark: SparkSession, root: str, days: list[int]) -> DataFrame:
-    """Trades stored for these days (counted from 1970 in UTC); no other day is even listed."""
+def stored_trades(spark: SparkSession, root: str, days: list[int] | None = None) -> DataFrame:
+    """Trades stored for these days (counted from 1970 in UTC), no other day is even listed; or all trades."""
     path, conf = table_path(root, "trades"), spark._jsc.hadoopConfiguration()
-    folders = [spark._jvm.org.apache.hadoop.fs.Path(f"{path}/day={day}") for day in days]
+    names = [path] if days is None else [f"{path}/day={day}" for day in days]
+    folders = [spark._jvm.org.apache.hadoop.fs.Path(name) for name in names]
     held = [f.toString() for f in folders if f.getFileSystem(conf).exists(f)]
     schema = with_batch_column(TRADES_SCHEMA)
     if not held:
@@ -69,9 +71,15 @@ def process_batch(batch: DataFrame, batch_id: int, root: str,
                         ["trade_id", "symbol", "ts", "seq", "price", "size", "received_at"])
     day = F.floor(F.unix_seconds("ts") / 86400).cast("int").alias("day")
     earliest = earliest.withColumn("minute", F.window("ts", "1 minute").start)
-    days = sorted(r["day"] for r in usable.select(day).distinct().collect())
-    known = stored_trades(spark, root, days).where(F.col("batch_id") < batch_id)
-    fresh = earliest.select("*", day).join(known.select("trade_id", "day"), ["trade_id", "day"], "left_anti")
+    found = usable.groupBy(day).agg(F.min("trade_id").alias("low"), F.max("trade_id").alias("high")).collect()
+    days = sorted(r["day"] for r in found)
+    low = min((r["low"] for r in found if r["low"] is not None), default=None)
+    high = max((r["high"] for r in found if r["high"] is not None), default=None)
+    # Trades without an id count as one trade, within a batch and across batches.
+    known = stored_trades(spark, root).where(F.col("batch_id") < batch_id).where(
+        F.col("trade_id").between(F.lit(low), F.lit(high)) | F.col("trade_id").isNull()).select(
+        F.col("trade_id").alias("known_id"))
+    fresh = earliest.select("*", day).join(known, F.col("trade_id").eqNullSafe(F.col("known_id")), "left_anti")
     write_batch(fresh, table_path(root, "trades"), batch_id, "day")
 
     stored = stored_trades(spark, root, days).where(F.col("batch_id") <= batch_id)

@@ -47,6 +47,11 @@ def test_trades_in_several_batches(spark, scratch_dir):
     assert deliver(spark, scratch_dir, [first]) == bars
 
 
+def test_a_trade_sent_again_with_another_day_counts_once(spark, scratch_dir):
+    bars = deliver(spark, scratch_dir, [trade(1, at(2, 15, 0), "10", 100), trade(None, at(2, 15, 5), "11", 7)])
+    assert deliver(spark, scratch_dir, [trade(1, at(3, 15, 0), "10", 100), trade(None, at(3, 15, 5), "11", 7)]) == bars
+
+
 def test_a_batch_opens_only_its_own_days(spark, scratch_dir):
     deliver(spark, scratch_dir, [trade(1, at(2, 15, 0), "10", 100), trade(2, at(3, 15, 0), "10", 100)])
     day = (dt.date(2024, 1, 3) - dt.date(1970, 1, 1)).days
