@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import (decontaminate, jaccard, language, licenses, lines, mixing, pages, repeats, sharding,
-                            toxicity)
+from candlewick.llm import (alignment, decontaminate, jaccard, language, licenses, lines, mixing, packing, pages, repeats,
+                            runs, sharding, toxicity)
+from candlewick.llm.vocabularies import tokenizer_file
 from candlewick.sources.tables import read_table
 
 #: Share of labelled rows that stays out of training: crc32 of the doc_id modulo 5 is 0.
@@ -93,3 +94,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return decontaminate.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens dealt to sequences of 4,096, as full as can be."""
+    docs = read_table(spark, folder, "documents")
+    pieces = packing.pieces(docs, tokenizer_file("word_bpe_49k.json"))
+    return packing.packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Where two tokenizers cut every document alike, and how usual the links of their tokens are."""
+    found = alignment.aligned(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                              tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.weighed(found.select("*", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the longest, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (runs.collapsed(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+        .withColumn("exponent_milli", F.expr("1000 * length div period")).select(
+        "doc_id", "n_runs", "start", "length", "period", "exponent_milli", "runs_sha256", "collapsed_sha256"))
