@@ -9,7 +9,8 @@ query's checkpoint, so a restart resumes where it stopped.
 * SMA, profit and volume are Spark window aggregations (the leader of a
   window is a second aggregation over the first one's output).
 * RSI keeps each symbol's smoothed averages as state across micro-batches
-  with ``applyInPandasWithState`` (see ``streaming.rsi``).
+  with ``transformWithStateInPandas`` (see ``streaming.rsi``).
+* State lives in RocksDB, on the executors' disks, so it may outgrow their heap.
 
 Results are appended per micro-batch to a folder partitioned by window date;
 profit and volume also write one report file per window.
@@ -28,6 +29,8 @@ from candlewick.streaming.ingest import BARS_SCHEMA
 from candlewick.streaming.tables import table_path, with_batch_column
 
 WATERMARK_DELAY = "2 minutes"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def bars_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +102,14 @@ def start_analysis(results: DataFrame, results_path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time))
-    return writer.start()
+    # A query keeps the store that it started with; others in the session keep theirs.
+    conf = results.sparkSession.conf
+    usual = conf.get(STATE_STORE_KEY)
+    conf.set(STATE_STORE_KEY, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE_KEY, usual)
 
 
 def read_results(spark: SparkSession, results_path: str) -> DataFrame:

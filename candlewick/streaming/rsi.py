@@ -1,21 +1,19 @@
-"""Smoothed RSI on a stream, with each symbol's averages kept as state.
-
-Input: deduplicated, watermarked bars. Per symbol the state holds the bars
-that windows still open need, the start of the next window to fold, the
-symbol's first bar time and the two smoothed averages. On every call:
-
-1. new bars join the buffer;
-2. every window [s, s + 10 min) with a whole-minute start s, at or after
-   the symbol's first bar and holding some of its bars, whose end the
-   watermark has passed is folded in start order:
-   avg = (prev * 9 + window_sum / 10) / 10, the first one avg = window_sum / 10;
-3. bars no open window needs are evicted, and an event-time timeout is set
-   at the end of the next window, so a symbol that goes quiet still
-   flushes when the watermark moves on.
-
-The state survives restarts through the query checkpoint, so averages
-resume instead of starting from zero. It also holds the averages of the last
-window with an RSI, which tell whether a window's zone is new to the symbol.
+"""Smoothed RSI on a stream, with each symbol's averages and open bars kept as state.
+
+Input: deduplicated, watermarked bars. New bars only join a symbol's state, hour by
+hour. A timer at the end of its next window folds, once the watermark has passed it,
+every window [s, s + 10 min) with a whole-minute start s at or after the symbol's
+first bar that holds some of its bars, in start order:
+avg = (prev * 9 + window_sum / 10) / 10, the first one avg = window_sum / 10.
+
+Folding reads one hour of bars after another, hands out its windows and drops hours
+that no open window needs. So a symbol's whole history may arrive at once: a task
+holds an hour of it at a time, and the rest stays in the state store on disk. Timers
+also flush a symbol that has gone quiet when the watermark moves on.
+
+The state survives restarts through the query checkpoint, so averages resume instead
+of starting from zero. It also holds the averages of the last window with an RSI,
+which tell whether a window's zone is new to the symbol.
 """
 
 from __future__ import annotations
@@ -23,22 +21,24 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from candlewick._shipping import ship_with_tasks
 from candlewick.functions.rsi import rsi_value, rsi_zone
 from candlewick.operators.bars import watchlist_entries
 
 MINUTE_US = 60_000_000
+HOUR_US = 60 * MINUTE_US
 UNITS = 10_000
-STATE_SCHEMA = ("bar_ts array<long>, bar_change array<long>, first_ts long, "
-                "next_start long, avg_gain double, avg_loss double, started boolean, "
-                "last_gain double, last_loss double")
+AVERAGES_SCHEMA = ("first_ts long, next_start long, avg_gain double, avg_loss double, "
+                   "last_gain double, last_loss double")
 OUTPUT_SCHEMA = ("symbol string, window_start long, window_end long, avg_gain double, "
                  "avg_loss double, last_gain double, last_loss double")
+NOT_STARTED = -1
 
 
 def fold_ready_windows(bars: dict, first_ts: int, next_start: int | None, watermark: int,
@@ -82,60 +82,84 @@ def fold_ready_windows(bars: dict, first_ts: int, next_start: int | None, waterm
     return rows, next_start, avg
 
 
-def _rsi_state_fn(length: int, periods: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame],
-             state: GroupState) -> Iterator[pd.DataFrame]:
-        symbol = key[0]
-        if state.exists:
-            bar_ts, bar_change, first_ts, next_start, ag, al, started, *last = state.get
-            bars = {int(t): int(c) for t, c in zip(bar_ts, bar_change)}
-            avg = (ag, al) if started else None
-        else:
-            bars, first_ts, next_start, avg, last = {}, None, None, None, (0.0, 0.0)
-        for pdf in batches:
-            for t, c in zip(pdf["t"].tolist(), pdf["change_units"].tolist()):
-                bars.setdefault(int(t), int(c))
-        watermark = state.getCurrentWatermarkMs() * 1000
-        if bars:  # later batches may bring earlier bars that are still on time
-            first_ts = min(bars) if first_ts is None else min(first_ts, *bars)
-        rows = []
-        if bars:
-            rows, next_start, avg = fold_ready_windows(bars, first_ts, next_start, watermark,
-                                                       length, periods, avg)
-        before = []
-        for row in rows:
-            before.append(last)
-            if row[2] or row[3]:  # without both there is no RSI
-                last = row[2:]
-        if next_start is not None:
-            bars = {t: c for t, c in bars.items() if t >= next_start}
-        if bars:
-            starts_open = [max(t - t % MINUTE_US - length + MINUTE_US, first_ts,
-                               next_start or first_ts) for t in bars]
-            state.update((list(bars), list(bars.values()), first_ts, next_start,
-                          avg[0] if avg else 0.0, avg[1] if avg else 0.0, avg is not None, *last))
-            state.setTimeoutTimestamp(max(min(starts_open) + length, watermark + 1000) // 1000)
-        elif state.exists or avg is not None:
-            state.update(([], [], first_ts, next_start, avg[0] if avg else 0.0,
-                          avg[1] if avg else 0.0, avg is not None, *last))
-        if rows:
-            yield pd.DataFrame({"symbol": [symbol] * len(rows),
-                                "window_start": [r[0] for r in rows],
-                                "window_end": [r[1] for r in rows],
-                                "avg_gain": [r[2] for r in rows],
-                                "avg_loss": [r[3] for r in rows],
-                                "last_gain": [b[0] for b in before],
-                                "last_loss": [b[1] for b in before]})
-    return step
+class SmoothedWindows(StatefulProcessor):
+    """Folds each symbol's windows as the watermark closes them."""
+
+    def __init__(self, length: int, periods: int):
+        self.length, self.periods = length, periods
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.bars = handle.getMapState("bars", "hour long", "bars binary")
+        self.averages = handle.getValueState("averages", AVERAGES_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        earliest = None
+        for pdf in rows:
+            bars = pdf[["t", "change_units"]].to_numpy(np.int64)
+            for hour, part in pd.DataFrame(bars).groupby(bars[:, 0] // HOUR_US):
+                held = self.bars.getValue((hour,)) if self.bars.containsKey((hour,)) else (b"",)
+                self.bars.updateValue((hour,), (bytes(held[0]) + part.to_numpy().tobytes(),))
+            earliest = min(int(bars[:, 0].min()), earliest or bars[0, 0])
+        first_ts, *rest = self.averages.get() if self.averages.exists() else (
+            earliest, NOT_STARTED, 0.0, 0.0, 0.0, 0.0)
+        # Later batches may bring earlier bars that are still on time.
+        first_ts = min(first_ts, int(earliest))
+        self.averages.update((first_ts, *rest))
+        self._wake(int(earliest), first_ts, rest[0])
+        return iter(())
+
+    def _wake(self, bar: int, first_ts: int, next_start: int) -> None:
+        """Set a timer for the end of the next window that holds a bar of this time."""
+        start = max(bar - bar % MINUTE_US - self.length + MINUTE_US, first_ts + -first_ts % MINUTE_US, next_start)
+        self.handle.registerTimer((start + self.length) // 1000)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        first_ts, next_start, *values = self.averages.get()
+        avg, last = (None if next_start == NOT_STARTED else tuple(values[:2])), tuple(values[2:])
+        hours = sorted(hour for hour, in self.bars.keys())
+        loaded: dict[int, int] = {}
+        waiting = None
+        for hour, after in zip(hours, [*hours[1:], None]):
+            if hour * HOUR_US >= watermark:
+                waiting = hour * HOUR_US
+                break
+            for t, change in np.frombuffer(self.bars.getValue((hour,))[0], np.int64).reshape(-1, 2).tolist():
+                if t >= next_start:
+                    loaded.setdefault(t, change)
+            # Windows that end before the next stored hour have all their bars.
+            upto = watermark if after is None else min(watermark, after * HOUR_US)
+            folded, start, avg = fold_ready_windows(loaded, first_ts, None if next_start == NOT_STARTED else next_start,
+                                                    upto, self.length, self.periods, avg)
+            if not folded:
+                continue
+            next_start, before = start, []
+            for row in folded:
+                before.append(last)
+                if row[2] or row[3]:  # without both there is no RSI
+                    last = row[2:]
+            for done in {t // HOUR_US for t in loaded if t < next_start}:
+                if (done + 1) * HOUR_US <= next_start:
+                    self.bars.removeKey((done,))
+            loaded = {t: change for t, change in loaded.items() if t >= next_start}
+            yield pd.DataFrame([(key[0], *row, *seen) for row, seen in zip(folded, before)],
+                               columns=["symbol", "window_start", "window_end", "avg_gain", "avg_loss",
+                                        "last_gain", "last_loss"])
+        self.averages.update((first_ts, next_start, *(avg or (0.0, 0.0)), *last))
+        if loaded or waiting is not None:
+            self._wake(min(loaded, default=waiting), first_ts, next_start)
+
+    def close(self) -> None:
+        pass
 
 
 def _closed_windows(bars: DataFrame, periods: int, length_minutes: int) -> DataFrame:
     change = ((F.col("close") - F.col("open")) * F.lit(UNITS)).cast("long")
     keyed = bars.select("symbol", F.unix_micros("ts").alias("t"), change.alias("change_units"),
                         "ts")
-    folded = keyed.groupBy("symbol").applyInPandasWithState(
-        _rsi_state_fn(length_minutes * MINUTE_US, periods), OUTPUT_SCHEMA, STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
+    folded = keyed.groupBy("symbol").transformWithStateInPandas(
+        SmoothedWindows(length_minutes * MINUTE_US, periods), OUTPUT_SCHEMA, "append", "EventTime")
     return folded.select(F.timestamp_micros("window_start").alias("window_start"),
                          F.timestamp_micros("window_end").alias("window_end"), "symbol",
                          "avg_gain", "avg_loss",
