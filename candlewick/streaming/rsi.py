@@ -139,10 +139,10 @@ class SmoothedWindows(StatefulProcessor):
                 before.append(last)
                 if row[2] or row[3]:  # without both there is no RSI
                     last = row[2:]
-            for done in {t // HOUR_US for t in loaded if t < next_start}:
-                if (done + 1) * HOUR_US <= next_start:
-                    self.bars.removeKey((done,))
-            loaded = {t: change for t, change in loaded.items() if t >= next_start}
+            left = {t: change for t, change in loaded.items() if t >= next_start}
+            for done in {t // HOUR_US for t in loaded} - {t // HOUR_US for t in left}:
+                self.bars.removeKey((done,))
+            loaded = left
             yield pd.DataFrame([(key[0], *row, *seen) for row, seen in zip(folded, before)],
                                columns=["symbol", "window_start", "window_end", "avg_gain", "avg_loss",
                                         "last_gain", "last_loss"])

@@ -64,11 +64,11 @@ def _first_three(rows, key):
     return {s: v[:3] for s, v in out.items()}
 
 
-@pytest.mark.parametrize("chunk_rows", [100_000, 3])
-def test_rsi_window_and_smoothed(spark, chunk_rows):
+@pytest.mark.parametrize("chunk_steps", [100_000, 3])
+def test_rsi_window_and_smoothed(spark, chunk_steps):
     bars = golden_bars(spark)
     window = R.rsi_window(bars).collect()
-    smoothed = R.rsi_smoothed(bars, chunk_rows=chunk_rows, lookback=2000).collect()
+    smoothed = R.rsi_smoothed(bars, chunk_steps=chunk_steps).collect()
     assert min(r.window_start for r in window) == at(14, 30)
     for got, want in ((_first_three(window, "window_start"), RSI_WINDOW),
                       (_first_three(smoothed, "window_start"), RSI_SMOOTHED)):
@@ -76,9 +76,9 @@ def test_rsi_window_and_smoothed(spark, chunk_rows):
             assert all(close(a, b) for a, b in zip(got[symbol], values)), (symbol, got[symbol])
 
 
-@pytest.mark.parametrize("chunk_rows", [100_000, 4])
-def test_rsi_wilder(spark, chunk_rows):
-    rows = R.rsi_wilder(golden_bars(spark), chunk_rows=chunk_rows, lookback=2000).collect()
+@pytest.mark.parametrize("chunk_steps", [100_000, 4])
+def test_rsi_wilder(spark, chunk_steps):
+    rows = R.rsi_wilder(golden_bars(spark), chunk_steps=chunk_steps).collect()
     got = _first_three(rows, "ts")
     assert {r.ts for r in rows} == {at(14, 39), at(14, 40), at(14, 41)}
     for symbol, values in RSI_WILDER.items():

@@ -40,8 +40,15 @@ def test_window_measures_need_no_join(spark, folder, name):
     assert "Join" not in plan_of(BATCH_JOBS[name](spark, folder))
 
 
-def test_python_runs_only_in_the_rsi_fold(spark, folder):
-    assert "FlatMapGroupsInPandas" in plan_of(history.rsi_smoothed(spark, folder))
+@pytest.mark.parametrize("job", [history.rsi_window, history.rsi_smoothed, history.rsi_wilder, history.rsi_wilder_close])
+def test_rsi_reads_the_bars_once(spark, folder, job):
+    plan = plan_of(job(spark, folder))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_python_runs_only_in_the_rsi(spark, folder):
+    assert plan_of(history.rsi_smoothed(spark, folder)).count("ArrowEvalPython") == 2
     for name in ("sma", "top_profit", "ticks_to_bars", "parse_snapshots", "flatten_payloads"):
         plan = plan_of(BATCH_JOBS[name](spark, folder))
         assert "Pandas" not in plan and "Python" not in plan, name
@@ -52,10 +59,10 @@ def test_newest_bars_are_cut_before_the_exchange_in_one_scan(spark, folder):
     assert plan.count("WindowGroupLimit") == 2 and plan.count("FileScan") == 1
 
 
-def test_zone_counts_run_one_fold(spark, folder):
+def test_zone_counts_smooth_once(spark, folder):
     once = plan_of(history.rsi_zones(spark, folder))
     counts = plan_of(history.rsi_zone_counts(spark, folder))
-    assert counts.count("FlatMapGroupsInPandas") == 1
+    assert counts.count("ArrowEvalPython") == 2
     assert counts.count("FileScan") == once.count("FileScan")
 
 

@@ -24,14 +24,14 @@ def sf001(data_dir):
 
 
 def test_chunked_fold_equals_single_pass(spark, data_dir):
-    """Warm-started chunks give the same averages as one pass over each symbol."""
+    """Many small chunks give the same averages as one chunk per symbol."""
     bars = history.load_bars(spark, sf001(data_dir))
     for op in (lambda **kw: R.rsi_wilder(bars, **kw),
                lambda **kw: R.rsi_wilder(bars, basis="close_to_close", **kw),
                lambda **kw: R.rsi_smoothed(bars, **kw)):
         whole = {tuple(r[:2]): (r.avg_gain, r.avg_loss) for r in op().collect()}
         split = {tuple(r[:2]): (r.avg_gain, r.avg_loss)
-                 for r in op(chunk_rows=97, lookback=500).collect()}
+                 for r in op(chunk_steps=97).collect()}
         assert whole.keys() == split.keys()
         worst = max(abs(a - b) for k in whole for a, b in zip(whole[k], split[k]))
         assert worst <= 1e-12

@@ -2,18 +2,21 @@
 
 import json
 import os
+import random
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators.bars import watchlist_entries
-from candlewick.operators.rsi import rsi_wilder
+from candlewick.operators.rsi import rsi_smoothed, rsi_wilder
 from candlewick.plans.ingest import analyses_of_arrivals
 from candlewick.sinks.reports import plain_number
 from candlewick.sources.payloads import flatten_payloads, payload_rejects
 from candlewick.sources.snapshots import parse_snapshots, snapshot_rejects
 from candlewick.sources.tables import table_stream
-from candlewick.streaming.rsi import _rsi_state_fn
+from candlewick.streaming.rsi import SmoothedWindows
 
 PRICES = {"open": "1.0000", "high": "2.0000", "low": "1.0000", "close": "2.0000", "volume": "5"}
 BAR = {"symbol": "AAA", "timestamp": "2024-01-02 10:00:00", "priceData": PRICES}
@@ -61,39 +64,80 @@ def test_long_flat_run_keeps_the_rsi(spark, periods):
         F.lit("AAA").alias("symbol"), F.timestamp_seconds(F.col("id") * 60).alias("ts"),
         F.lit(5).cast("decimal(18,4)").alias("open"),
         F.when(F.col("id") < 400, 5 + F.col("id") % 3 - 1).otherwise(5).cast("decimal(18,4)").alias("close"))
-    whole, cut = ({r.ts: r.rsi for r in rsi_wilder(bars, periods, chunk_rows=n).collect()} for n in (10_000, 700))
+    whole, cut = ({r.ts: r.rsi for r in rsi_wilder(bars, periods, chunk_steps=n).collect()} for n in (10_000, 700))
     assert len(whole) == 3001 - periods and None not in whole.values()
     assert cut == pytest.approx(whole, rel=1e-9)
 
 
-def test_live_rsi_counts_an_earlier_bar_of_a_later_batch():
-    import pandas as pd
-    minute = 60_000_000
+MINUTE = 60_000_000
 
-    class State:
-        """Stands in for the state that Spark keeps."""
-        exists, get, mark = False, None, 0
 
-        def getCurrentWatermarkMs(self):
-            return self.mark
+class StateOfOneSymbol:
+    """Stands in for the state and timers that Spark keeps for a key."""
 
-        def update(self, value):
-            self.exists, self.get = True, value
+    def __init__(self, processor):
+        self.maps, self.value, self.timers, self.mark = {}, None, set(), 0
+        self.registerTimer = self.timers.add
+        self.processor = processor
+        processor.init(self)
 
-        def setTimeoutTimestamp(self, at):
-            pass
+    def getMapState(self, name, key_schema, value_schema):
+        held = self.maps
+        return SimpleNamespace(getValue=held.get, containsKey=held.__contains__, updateValue=held.__setitem__,
+                               removeKey=held.pop, keys=lambda: iter(list(held)))
 
-    def run(batches):
-        state, step, out = State(), _rsi_state_fn(10 * minute, 10), []
-        for rows, mark in batches:
-            state.mark = mark * 60_000
-            frame = pd.DataFrame(rows, columns=["t", "change_units"])
-            out += [r for f in step(("AAA",), iter([frame]), state) for r in f.itertuples(index=False, name=None)]
+    def getValueState(self, name, schema):
+        return SimpleNamespace(exists=lambda: self.value is not None, get=lambda: self.value,
+                               update=lambda value: setattr(self, "value", value))
+
+    def getCurrentWatermarkInMs(self):
+        return self.mark
+
+    def batch(self, bars, watermark_minute):
+        """Frames that one micro-batch gives."""
+        self.mark, out = watermark_minute * 60_000, []
+        if bars:
+            frame = pd.DataFrame(bars, columns=["t", "change_units"])
+            out += self.processor.handleInputRows(("AAA",), iter([frame]), self)
+        while due := sorted(t for t in self.timers if t <= self.mark):
+            self.timers.remove(due[0])
+            out += self.processor.handleExpiredTimer(("AAA",), self, None)
         return out
-    early, late = [(100 * minute, -18_000)], [(101 * minute, 10_000), (103 * minute, 5_000)]
+
+
+def rows_of(frames):
+    return [r for f in frames for r in f.itertuples(index=False, name=None)]
+
+
+def test_live_rsi_counts_an_earlier_bar_of_a_later_batch():
+    def run(batches):
+        state = StateOfOneSymbol(SmoothedWindows(10 * MINUTE, 10))
+        return rows_of([frame for bars, mark in batches for frame in state.batch(bars, mark)])
+
+    early, late = [(100 * MINUTE, -18_000)], [(101 * MINUTE, 10_000), (103 * MINUTE, 5_000)]
     assert run([(late, 90), (early, 95), ([], 200)]) == run([(early + late, 90), ([], 200)])
 
 
+def test_live_rsi_folds_a_year_at_once_hour_by_hour(spark):
+    rng = random.Random(3)
+    minutes = [day * 1440 + m for day in range(365) if day % 7 < 5 for m in range(870, 1260) if rng.random() < 0.9]
+    bars = [(m * MINUTE, rng.randrange(-500, 500)) for m in minutes]
+    backfill = StateOfOneSymbol(SmoothedWindows(10 * MINUTE, 10))
+    frames = backfill.batch(bars, 0) + backfill.batch([], minutes[-1] + 100)
+    assert max(map(len, frames)) <= 80 and not backfill.maps and not backfill.timers
+    live = StateOfOneSymbol(SmoothedWindows(10 * MINUTE, 10))
+    steps = [frame for k in range(0, len(bars), 500) for frame in live.batch(bars[k:k + 500], bars[k][0] // MINUTE)]
+    assert rows_of(frames) == rows_of(steps + live.batch([], minutes[-1] + 100))
+    table = spark.createDataFrame(pd.DataFrame(bars, columns=["t", "change"])).select(
+        F.lit("AAA").alias("symbol"), F.timestamp_micros("t").alias("ts"), F.lit(9).cast("decimal(18,4)").alias("open"),
+        (9 + F.col("change") / 10_000).cast("decimal(18,4)").alias("close"))
+    stored = rsi_smoothed(table).select(F.unix_micros("window_start"), "avg_gain", "avg_loss").collect()
+    want = {start: averages for start, *averages in stored}
+    got = {row[1]: list(row[3:5]) for row in rows_of(frames)}
+    assert got.keys() == want.keys()
+    assert max(abs(a - b) for k in got for a, b in zip(got[k], want[k])) < 1e-9
+
+
 def test_large_and_small_profits_print_in_full(spark):
     values = [150_000_000.0, 12_345_678.25, 0.00375, 1.0]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select(plain_number(F.col("v"))).collect()
