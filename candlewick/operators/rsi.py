@@ -47,7 +47,7 @@ def _micros(duration: str) -> int:
     return pd.Timedelta(duration).value // 1000
 
 
-def _steps(micros: Column, step: int) -> Column:
+def steps_since_1970(micros: Column, step: int) -> Column:
     """Whole steps since 1970, rounded down; exact for negative times too."""
     return ((micros - F.pmod(micros, F.lit(step))) / step).cast("long")
 
@@ -75,8 +75,8 @@ def _window_sums(length: int, slide: int, chunk_steps: int, from_first: bool):
 def _chunked_bars(bars: DataFrame, length: int, slide: int, chunk_steps: int) -> DataFrame:
     """One row per symbol and chunk with the bars of the chunk's windows, and the symbol's first bar time."""
     t, reach = F.unix_micros("ts"), -(-length // slide) - 1
-    first = _steps(_steps(t - length, slide) + 1 + reach, chunk_steps)
-    last = _steps(_steps(t, slide) + reach, chunk_steps)
+    first = steps_since_1970(steps_since_1970(t - length, slide) + 1 + reach, chunk_steps)
+    last = steps_since_1970(steps_since_1970(t, slide) + reach, chunk_steps)
     change = ((F.col("close") - F.col("open")) * UNITS).cast("long")
     grouped = (bars.select("symbol", F.explode(F.sequence(first, last)).alias("chunk"), t.alias("t"),
                            F.coalesce(change, F.lit(0)).alias("change"))
@@ -199,7 +199,7 @@ def rsi_wilder(bars: DataFrame, periods: int = PERIODS, basis: str = "intrabar",
     across = basis == "close_to_close"
     value = F.col("close") if across else F.col("close") - F.col("open")
     t = F.unix_micros("ts")
-    grouped = (bars.select("symbol", _steps(t, chunk_steps * _micros("1 minute")).alias("chunk"), t.alias("t"),
+    grouped = (bars.select("symbol", steps_since_1970(t, chunk_steps * _micros("1 minute")).alias("chunk"), t.alias("t"),
                            (value * UNITS).cast("long").alias("value"))
                .groupBy("symbol", "chunk")
                .agg(F.collect_list(F.struct("t", "value")).alias("bars"), F.max_by("value", "t").alias("last")))

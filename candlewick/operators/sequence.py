@@ -1,82 +1,60 @@
-"""Ordered per-key calculations without sorting a whole key in one task.
+"""Averages over the last bars of each symbol.
 
-Moving averages over the last n bars and the RSI recurrences need each
-symbol's bars in time order. A symbol's history grows without bound, so it
-is never gathered whole:
-
-1. ``number_rows`` gives every row its 0-based position ``seq`` within its
-   key. Rows are counted per (key, day); a running sum over those small
-   counts gives each day's offset, and rows are numbered within their day.
-2. ``with_lookback`` cuts each key into chunks of ``chunk_rows`` positions
-   and copies the ``lookback`` rows before a chunk into it, flagged as not
-   owned. Each chunk is then an independent, bounded group.
-
-A calculation whose dependence on the past fades (a moving window, or an
-exponential smoothing warmed up for long enough) gives every owned row the
-same value it would get from one pass over the whole key.
+A symbol's history grows without bound, so it is cut into chunks of time. Each chunk
+gets the closes of the last few bars before it; nothing else crosses chunks.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_ROWS = 100_000
-
-
-def smoothing_lookback(periods: int) -> int:
-    """Rows after which a smoothed average of ``periods`` keeps nothing of an older row.
-
-    Each row scales older ones by (periods - 1) / periods; past this many rows the
-    product is below the smallest double, so a longer history changes no bit.
-    """
-    return 1 if periods <= 1 else math.ceil(745.2 / -math.log1p(-1 / periods)) + periods
-
-
-def number_rows(df: DataFrame, key: str, order: str,
-                bucket: str = "1 day") -> DataFrame:
-    """Add ``seq``: the 0-based position of each row within ``key`` by ``order``.
-
-    ``order`` is a timestamp column, unique within a key.
-    """
-    with_bucket = df.withColumn("_bucket", F.window(order, bucket).start)
-    counts = with_bucket.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "_bucket",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(key, "_bucket").orderBy(order)
-    return (with_bucket.join(offsets, [key, "_bucket"])
-            .withColumn("seq", F.col("_offset") + F.row_number().over(within) - 1)
-            .drop("_bucket", "_offset"))
+from candlewick._shipping import ship_with_tasks
+from candlewick.operators.rsi import CHUNK_STEPS, UNITS, steps_since_1970
+from candlewick.operators.smoothing import lists, once
 
+MINUTE_US = 60_000_000
 
-def with_lookback(df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                  lookback: int = 0) -> DataFrame:
-    """Assign rows to chunks, copying each row into the chunks that look back on it.
 
-    Adds ``chunk`` and ``own`` (true in the row's own chunk, false in copies).
-    """
-    own_chunk = F.floor(F.col("seq") / chunk_rows).cast("long")
-    last_chunk = F.floor((F.col("seq") + lookback) / chunk_rows).cast("long")
-    return (df.withColumn("chunk", F.explode(F.sequence(own_chunk, last_chunk)))
-            .withColumn("own", F.col("chunk") == own_chunk))
+def _moving_means(periods: int):
+    """Mean of each bar's close and those of the bars before it, from exact running sums."""
+    def run(bars: pa.Array, before: pa.Array) -> pa.Array:
+        t, close, cuts = lists(bars)
+        times, means = [], []
+        for i, j, held in zip(cuts[:-1], cuts[1:], before.to_pylist(), strict=True):
+            sums = np.cumsum(np.concatenate([[0], held, close[i:j]]).astype(np.int64))
+            found = (sums[periods:] - sums[:-periods]) / UNITS / periods
+            times.append(t[j - len(found):j])
+            means.append(found)
+        ends = pa.array(np.concatenate([[0], np.cumsum([len(m) for m in means])]), pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+            [np.concatenate(times), np.concatenate(means)], ["t", "sma"]))
+    return once(run, "array<struct<t:long,sma:double>>")
 
 
-def sma_periods(bars: DataFrame, periods: int = 10,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def sma_periods(bars: DataFrame, periods: int = 10, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
     """Mean close of each bar and the ``periods - 1`` bars before it.
 
-    Bars with fewer earlier bars give no row. The sum is exact (decimal) and
-    divided by the count as a double.
+    Bars with fewer earlier bars give no row. The sum is exact and divided by the
+    count as a double. Chunks span ``chunk_steps`` minutes.
     """
-    numbered = number_rows(bars.select("symbol", "ts", "close"), "symbol", "ts")
-    chunks = with_lookback(numbered, chunk_rows, periods - 1)
-    last_n = Window.partitionBy("symbol", "chunk").orderBy("seq").rowsBetween(
-        -(periods - 1), 0)
-    return (chunks
-            .withColumn("sma", F.sum("close").over(last_n).cast("double") / periods)
-            .where(F.col("own") & (F.col("seq") >= periods - 1))
-            .select("symbol", "ts", "sma"))
+    t = F.unix_micros("ts")
+    chunks = (bars.select("symbol", steps_since_1970(t, chunk_steps * MINUTE_US).alias("chunk"),
+                          F.struct(t.alias("t"), (F.col("close") * UNITS).cast("long").alias("close")).alias("bar"))
+              .groupBy("symbol", "chunk").agg(F.sort_array(F.collect_list("bar")).alias("bars")))
+    # Every chunk has a bar, so the last closes lie in as many chunks at most.
+    earlier = Window.partitionBy("symbol").orderBy("chunk").rowsBetween(1 - periods, -1)
+    last = F.slice("bars.close", F.greatest(F.size("bars") - periods + 2, F.lit(1)), periods - 1)
+    if periods == 1:
+        before = F.array().cast("array<long>")
+    else:
+        held = F.flatten(F.collect_list("last").over(earlier))
+        before = F.slice(held, F.greatest(F.size(held) - periods + 2, F.lit(1)), periods - 1)
+    rows = chunks.withColumn("last", last).withColumn("before", before).withColumn(
+        "row", F.explode(_moving_means(periods)("bars", "before")))
+    return rows.select("symbol", F.timestamp_micros("row.t").alias("ts"), "row.sma")
+
+
+ship_with_tasks(__name__)
