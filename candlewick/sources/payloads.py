@@ -10,7 +10,10 @@ and entry order in the body does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.clock import NEW_YORK, known_zone, wall_clock_to_utc
@@ -58,21 +61,26 @@ def payload_entries(payloads: DataFrame) -> DataFrame:
     return series_entries(payload_series(payloads))
 
 
+def _typed_entry(key: Column, value: Column, zone: Column) -> dict[str, Column]:
+    """Time, prices and volume of a series entry; null where one can't be read."""
+    fields = F.from_json(value, "map<string,string>")
+    return {"ts": wall_clock_to_utc(key, zone),
+            **{name: price(fields[k]) for name, k in ENTRY_FIELDS.items()},
+            "volume": whole_volume(fields[VOLUME_FIELD])}
+
+
+def _complete(entry: dict[str, Column]) -> Column:
+    return reduce(and_, (value.isNotNull() for value in entry.values()))
+
+
 def series_entries(series: DataFrame) -> DataFrame:
     """The typed entries of ``payload_series`` output (see ``payload_entries``)."""
     exploded = series.select("payload_id", "round_id", "fetched_at", "interval", "symbol",
                              "zone", F.explode("series").alias("_key", "_value"))
-    fields = F.from_json("_value", "map<string,string>")
-    typed = exploded.select(
-        "payload_id", "round_id", "fetched_at", "interval", "symbol",
-        wall_clock_to_utc(F.col("_key"), F.col("zone")).alias("ts"),
-        *[price(fields[k]).alias(name) for name, k in ENTRY_FIELDS.items()],
-        whole_volume(fields[VOLUME_FIELD]).alias("volume"))
-    required = ["ts", *ENTRY_FIELDS, "volume"]
-    valid = F.lit(True)
-    for c in required:
-        valid = valid & F.col(c).isNotNull()
-    return typed.withColumn("valid", valid)
+    entry = _typed_entry(F.col("_key"), F.col("_value"), F.col("zone"))
+    typed = exploded.select("payload_id", "round_id", "fetched_at", "interval", "symbol",
+                            *[value.alias(name) for name, value in entry.items()])
+    return typed.withColumn("valid", _complete({name: F.col(name) for name in entry}))
 
 
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
@@ -83,17 +91,18 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:
-    """Payloads that give no bars ('no_series') or drop entries ('bad_entries')."""
-    series = payload_series(payloads)
-    no_series = (series.where(F.col("series").isNull())
-                 .select("payload_id", F.lit("no_series").alias("kind"),
-                         F.lit(0).alias("n_bad"), "note"))
-    bad = (payload_entries(payloads).where(~F.col("valid"))
-           .groupBy("payload_id").agg(F.count(F.lit(1)).cast("int").alias("n_bad")))
-    notes = series.where(F.col("series").isNotNull()).select("payload_id", "note")
-    bad_entries = (bad.join(notes, "payload_id")
-                   .select("payload_id", F.lit("bad_entries").alias("kind"), "n_bad", "note"))
-    return no_series.unionByName(bad_entries)
+    """Payloads that give no bars ('no_series') or drop entries ('bad_entries').
+
+    A missing series and an empty one are alike. Entries are judged within their
+    payload's row, so every payload is read once and none is shuffled.
+    """
+    bad = F.filter(F.map_entries("series"), lambda e: ~_complete(_typed_entry(e["key"], e["value"], F.col("zone"))))
+    judged = payload_series(payloads).select(
+        "payload_id", (F.coalesce(F.size("series"), F.lit(0)) <= 0).alias("_none"),
+        F.coalesce(F.size(bad), F.lit(0)).alias("_bad"), "note")
+    return judged.where(F.col("_none") | (F.col("_bad") > 0)).select(
+        "payload_id", F.when(F.col("_none"), "no_series").otherwise("bad_entries").alias("kind"),
+        F.when(F.col("_none"), 0).otherwise(F.col("_bad")).alias("n_bad"), "note")
 
 
 def ingest_payload_bars(bars: DataFrame) -> DataFrame:

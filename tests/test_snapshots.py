@@ -70,6 +70,16 @@ def test_edge_cases_split_between_bars_and_rejects(spark):
     assert {r.symbol for r in bars if r.file_name == "f009.json"} == {"aaa"}
 
 
+def test_rejects_keep_elements_as_json_text(spark):
+    lines = lines_df(spark, ['["abc", 7, null, true, {"symbol": 5}, [1]]', f"[{GOOD}] ]", f"[{GOOD}] {GOOD}", "[] []", '"x"'])
+    rejects = {(r.file_name, r.position): r.raw for r in S.snapshot_rejects(lines).collect()}
+    assert rejects == {
+        ("f000.json", 0): '"abc"', ("f000.json", 1): "7", ("f000.json", 2): "null", ("f000.json", 3): "true",
+        ("f000.json", 4): '{"symbol":5}', ("f000.json", 5): "[1]", ("f001.json", None): f"[{GOOD}] ]",
+        ("f002.json", None): f"[{GOOD}] {GOOD}", ("f003.json", None): "[] []", ("f004.json", None): '"x"'}
+    assert S.parse_snapshots(lines).count() == 0
+
+
 def test_new_york_offset_changes_in_march(spark):
     before = GOOD.replace("2024-01-02 09:30:00", "2024-03-08 09:30:00")
     after = GOOD.replace("2024-01-02 09:30:00", "2024-03-11 09:30:00")
@@ -95,7 +105,7 @@ SERIES = ('{"Meta Data": {"2. Symbol": "AAA", "4. Interval": "1min", "6. Time Zo
 
 def test_payload_flattening_and_rejects(spark):
     bodies = [SERIES, '{"Note": "limit reached"}', None, SERIES[:80],
-              SERIES.replace('"103.0000"', '"n/a"')]
+              SERIES.replace('"103.0000"', '"n/a"'), '{"Time Series (1min)": {}}', '{"Time Series (1min)": 5}']
     payloads = payloads_df(spark, bodies)
     bars = P.flatten_payloads(payloads).collect()
     assert sorted((r.payload_id, r.ts) for r in bars) == [
@@ -105,7 +115,8 @@ def test_payload_flattening_and_rejects(spark):
     rejects = {r.payload_id: (r.kind, r.n_bad, r.note)
                for r in P.payload_rejects(payloads).collect()}
     assert rejects == {1: ("no_series", 0, "limit reached"), 2: ("no_series", 0, None),
-                       3: ("no_series", 0, None), 4: ("bad_entries", 1, None)}
+                       3: ("no_series", 0, None), 4: ("bad_entries", 1, None),
+                       5: ("no_series", 0, None), 6: ("no_series", 0, None)}
 
 
 def test_newest_bar_whatever_the_entry_order(spark):
