@@ -7,9 +7,9 @@ strings that stand on many distinct pages are boilerplate. An article's words go
 most of the host's pages have them; where no markup vouches for a block, a small share is
 enough. What is left is unique to few pages and stays.
 
-A large host is dealt into parts. A string on some share of all its pages is on that
-share of the pages of at least one part, so each part names its common strings, and all
-parts then count the named ones. The result is that of one array over the whole host.
+A large host is dealt into parts of some hundred pages, each with an array of its own. The
+counts of all parts add up to those of the host; only what a single page of a part has
+goes uncounted there, which is far below any share that matters.
 """
 
 from __future__ import annotations
@@ -224,22 +224,12 @@ class _Stream:
         return (np.cumsum(cover[:-1]) > 0)[self.tokens >= 0]
 
 
-def _named(table: pa.Table) -> pa.Table:
-    """Strings on enough pages of this part to be common on the whole host."""
-    stream = _Stream(table.column("blocks").to_pylist())
-    codes, counts = stream.holders()
-    codes = codes[counts >= SHARE * stream.n_pages]
-    return pa.table({"host": pa.array([table.column("host")[0].as_py()] * len(codes), pa.string()), "string": codes})
-
-
-def _counted(table: pa.Table, named: pa.Table) -> pa.Table:
-    """How many pages of this part have the strings that any part named."""
-    if not len(table) or not len(named):
-        return pa.table({"host": pa.array([], pa.string()), "string": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+def _shared(table: pa.Table) -> pa.Table:
+    """Strings that several pages of this part have, and how many do."""
     codes, counts = _Stream(table.column("blocks").to_pylist()).holders()
-    held = np.isin(codes, named.column("string").to_numpy())
-    return pa.table({"host": pa.array([table.column("host")[0].as_py()] * int(held.sum()), pa.string()),
-                     "string": codes[held], "n": counts[held]})
+    codes, counts = codes[counts > 1], counts[counts > 1]
+    return pa.table({"host": pa.array([table.column("host")[0].as_py()] * len(codes), pa.string()), "string": codes,
+                     "n": counts})
 
 
 def _settle(table: pa.Table, common: pa.Table) -> pa.Table:
@@ -267,27 +257,26 @@ def main_text(pages: DataFrame) -> DataFrame:
     null url is a host of its own. Repeated pages count once as evidence and each get
     their text.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^\w+://([^/?#]+)", 1))
-    parsed = stored(pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"),
-                                 F.col("html").cast("string").alias("html"))
-                    .mapInArrow(_parse, "page_id long, url string, host string, blocks array<string>, article boolean"))
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages")).withColumn("parts", F.ceil(F.col("pages") / PAGES))
-    dealt = parsed.join(sizes, "host").select(
-        "host", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")).alias("part"), "page_id", "url", "blocks", "article")
-
-    def for_all_parts(strings: DataFrame):
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-        return strings.join(sizes, "host").select(*strings.columns, every).groupBy("host", "part")
-
-    parts = dealt.groupBy("host", "part")
-    named = parts.applyInArrow(_named, "host string, string long").distinct()
-    counted = parts.cogroup(for_all_parts(named)).applyInArrow(_counted, "host string, string long, n long")
+    url = F.col("url").cast("string")
+    host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\w+://([^/?#]+)", 1))
+    # Stored, so that its size is known when the pages join it.
+    sizes = stored(pages.groupBy(host.alias("host")).agg(F.count("*").alias("pages"))
+                   .withColumn("parts", F.ceil(F.col("pages") / PAGES)))
+    parsed = pages.select("page_id", url.alias("url"), host.alias("host"), F.col("html").cast("string").alias("html")).mapInArrow(
+        _parse, "page_id long, url string, host string, blocks array<string>, article boolean")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.col("parts")).alias("part")
+    # Dealt by host and part, or a join by host would leave a large host in one task.
+    parts = (parsed.join(sizes, "host").select("host", part, "page_id", "url", "blocks", "article")
+             .repartition("host", "part").groupBy("host", "part"))
     n, all_pages = F.sum("n"), F.first("pages")
-    common = stored(counted.join(sizes, "host").groupBy("host", "string").agg(
-        (n >= F.greatest(F.lit(HOLDERS), SHARE * all_pages)).alias("common"),
-        (n >= F.greatest(F.lit(ARTICLE_HOLDERS), ARTICLE_SHARE * all_pages)).alias("usual"))
-        .where("common").select("host", "string", "usual"))
-    return parts.cogroup(for_all_parts(common)).applyInArrow(_settle, "page_id long, url string, text string")
+    common = (parts.applyInArrow(_shared, "host string, string long, n long").join(sizes, "host")
+              .groupBy("host", "string").agg(
+                  (n >= F.greatest(F.lit(HOLDERS), SHARE * all_pages)).alias("common"),
+                  (n >= F.greatest(F.lit(ARTICLE_HOLDERS), ARTICLE_SHARE * all_pages)).alias("usual"), F.first("parts").alias("parts"))
+              .where("common"))
+    for_all_parts = common.select("host", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                                  "string", "usual").groupBy("host", "part")
+    return parts.cogroup(for_all_parts).applyInArrow(_settle, "page_id long, url string, text string")
 
 
 ship_with_tasks(__name__)
