@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick._shipping import ship_with_tasks
@@ -138,16 +138,20 @@ def train(texts: list[bytes], languages: list[str], steps: int = 600, seed: int
 def learn(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Network | None:
     """Train on the columns text and lang of ``docs``; None without labelled text.
 
-    Rows whose text or lang is null, or whose text has no letter, are left out. Of
-    each language about ``texts`` rows are drawn by a hash of the text.
+    Rows whose text or lang is null, or whose text has no letter, are left out, and a
+    text that repeats in a language counts once. Of each language at most ``texts``
+    texts are drawn, by a hash; all of them where there are fewer.
     """
     labelled = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where(
-        F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    draw = F.xxhash64("text")
-    shares = F.broadcast(labelled.groupBy("lang").agg((F.lit(float(texts)) / F.count("*")).alias("share")))
+        F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).withColumn("draw", F.xxhash64("text"))
+    # Twice as many as wanted, since distinct texts are counted roughly; the exact number is cut from those.
+    shares = F.broadcast(labelled.groupBy("lang").agg(
+        (F.lit(2.0 * texts) / F.approx_count_distinct("draw")).alias("share")))
     place = F.pmod(F.xxhash64(F.lit(3), "text"), F.greatest(F.lit(1), F.length("text") - TRAINING_CHARS)) + 1
-    rows = (labelled.join(shares, "lang").where(F.pmod(draw, F.lit(1 << 20)) < F.col("share") * (1 << 20))
-            .select("lang", F.col("text").substr(place.cast("int"), F.lit(TRAINING_CHARS)).alias("text")).collect())
+    drawn = (labelled.join(shares, "lang").where(F.pmod("draw", F.lit(1 << 20)) < F.col("share") * (1 << 20))
+             .groupBy("lang", "draw").agg(F.min(F.col("text").substr(place.cast("int"), F.lit(TRAINING_CHARS))).alias("text")))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    rows = drawn.withColumn("nth", nth).where(F.col("nth") <= texts).select("lang", "text").collect()
     rows.sort()
     return train([r["text"].encode() for r in rows], [r["lang"] for r in rows]) if rows else None
 
