@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import history as H
 from candlewick.operators import signals as S
+from candlewick.operators import windows as W
+from candlewick.operators.leaders import top_profit, top_volume
+from candlewick.operators.rsi import rsi_smoothed, with_zone
 from candlewick.plans import history, ingest, trades
+from candlewick.session import computed_once
 from candlewick.sources.snapshots import first_arrivals
 
 
@@ -28,16 +32,21 @@ def bar_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def rsi_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """Windows where a symbol's price makes a new high of the day and its RSI does not."""
-    return S.rsi_divergence(history.load_bars(spark, folder), history.rsi_smoothed(spark, folder))
+    bars = computed_once(history.load_bars(spark, folder), "rsi_divergence_bars")
+    return S.rsi_divergence(bars, rsi_smoothed(bars))
 
 
 def backtest_picks(spark: SparkSession, folder: str) -> DataFrame:
-    """Return of every profit leader, volume leader and newly oversold symbol over the next ten minutes."""
-    kinds = {"profit": history.top_profit(spark, folder).where("symbol is not null"),
-             "volume": history.top_volume(spark, folder),
-             "oversold": S.zone_entries(history.rsi_zones(spark, folder), "oversold")}
+    """Return of every profit leader, volume leader and newly oversold symbol over the next ten minutes.
+
+    The cleaned bars and the picks, each used several times, are stored first.
+    """
+    bars = computed_once(history.load_bars(spark, folder), "backtest_bars")
+    kinds = {"profit": W.flatten_window(top_profit(W.window_profit_grouped(bars))).where("symbol is not null"),
+             "volume": W.flatten_window(top_volume(W.window_volume_grouped(bars))),
+             "oversold": S.zone_entries(with_zone(rsi_smoothed(bars)), "oversold")}
     picks = None
     for kind, rows in kinds.items():
         rows = rows.select(F.lit(kind).alias("kind"), "window_start", "window_end", "symbol")
         picks = rows if picks is None else picks.unionByName(rows)
-    return S.pick_returns(history.load_bars(spark, folder), picks)
+    return S.pick_returns(bars, computed_once(picks, "backtest_picks"))
