@@ -4,7 +4,8 @@ Every passage of every text queries the index. As in block-max WAND, upper
 bounds decide how far a passage is scored: first the greatest impacts of its
 telling words, then the greatest impacts per block of items, then the items
 themselves. What scores above a share of an item's own score is compared with
-the item's question and answer, three words at a time.
+the item's question and with its answer, each on its own: a text that only asks
+the question doesn't give the item away.
 """
 
 from __future__ import annotations
@@ -36,11 +37,12 @@ def _hashed(data: np.ndarray, offsets: np.ndarray):
     return found, span_hashes(prefix_sums(data, byte_values(True)), found.start, found.end)
 
 
-def _triples(hashed: np.ndarray) -> np.ndarray:
-    """Hashes of three words in a row; of all words where there are fewer."""
-    if len(hashed) < 3:
-        return mix(np.array([np.bitwise_xor.reduce(mix(hashed + np.arange(len(hashed), dtype=np.uint64)))]))
-    return mix(hashed[:-2] * np.uint64(3) + mix(hashed[1:-1]) * np.uint64(5) + mix(hashed[2:] + np.uint64(7)))
+def _runs(hashed: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of every ``width`` words in a row."""
+    out = np.full(max(0, len(hashed) - width + 1), width, np.uint64)
+    for k in range(width):
+        out = mix(out * np.uint64(3) + hashed[k:k + len(out)])
+    return out
 
 
 def _ranges(first: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -106,8 +108,9 @@ class Index:
             if cut:
                 middle = int(np.searchsorted(found.start[found.first[i]:found.first[i + 1]] - offsets[i],
                                              len(self.texts[i][:cut].encode())))
-            triples = _triples(h)
-            self.parts.append((triples[:max(1, middle)], triples[max(1, middle):]))
+            # A part under three words, as many answers are, is looked for as one run.
+            self.parts.append([(min(3, len(part)), np.unique(_runs(part, min(3, len(part)))))
+                               if len(part) else None for part in (h[:middle], h[middle:])])
 
     def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are in the index, and their numbers there."""
@@ -146,6 +149,14 @@ class Index:
         scores = np.bincount(self.item[at], self.impact[at], len(self.ids))
         return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= self.least)]
 
+    @staticmethod
+    def _share(part: tuple[int, np.ndarray], passage: np.ndarray, runs: dict[int, np.ndarray]) -> float:
+        """Share of a question's or answer's runs in a passage, whose own runs are kept by width."""
+        width, wanted = part
+        if width not in runs:
+            runs[width] = _runs(passage, width)
+        return float(np.isin(wanted, runs[width]).mean())
+
     def search(self, column: pa.Array, overlap: float) -> list[list[dict]]:
         """Items that each text contains, the best passage for each."""
         data, offsets = utf8(column)
@@ -154,13 +165,12 @@ class Index:
             found, hashed = _hashed(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
             best: list[dict[int, dict]] = [{} for _ in range(j - i)]
             for text, start, end in self.passages(hashed, found.first) if len(self.terms) else []:
-                triples = None
+                runs: dict[int, np.ndarray] = {}
                 for item, score in self.items(hashed[start:end]):
-                    triples = np.unique(_triples(hashed[start:end])) if triples is None else triples
-                    both = [np.isin(part, triples) for part in self.parts[item]]
-                    if np.concatenate(both).mean() < overlap:
+                    shares = [None if part is None else self._share(part, hashed[start:end], runs)
+                              for part in self.parts[item]]
+                    if min(share for share in shares if share is not None) < overlap:
                         continue
-                    shares = [float(x.mean()) if len(x) else 1.0 for x in both]
                     if score > best[text].get(item, {"score": -1.0})["score"]:
                         best[text][item] = {"item_id": self.ids[item], "score": score, "question_overlap": shares[0],
                                             "answer_overlap": shares[1], "first_word": start - int(found.first[text])}
@@ -189,8 +199,11 @@ def contained_items(text: Column, index: Index, overlap: float = 0.5) -> Column:
     """The items of ``index`` that each text contains, as an array of structs.
 
     An item counts when a passage reaches the index's share of the item's own
-    score and holds ``overlap`` of its three-word runs. Null and empty texts
-    contain nothing.
+    score and holds ``overlap`` of the three-word runs of its question and as much
+    of its answer. The question ends at the first question mark, else halfway; an
+    answer of one or two words must be there in full. The overlap of a part that an
+    item lacks is null. Null and empty texts contain nothing, and a text that
+    repeats an item has it once, by its best passage.
     """
     @F.arrow_udf(RESULT)
     def search(column: pa.Array) -> pa.Array:

@@ -201,17 +201,36 @@ def test_leaks_equal_brute_force(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     items = spark.read.parquet(os.path.join(data_dir, "sf0.01", "benchmark.parquet"))
 
-    def runs(text):
-        words = re.findall(r"[^\W_]+", text.lower())
+    def runs(words):
         return {tuple(words[k:k + 3]) for k in range(len(words) - 2)}
-    wanted = {i: runs(t) for i, t in items.collect()}
-    expected = {(d, i) for d, t in docs.select("doc_id", "text").collect() for r in [runs(t)] for i, w in wanted.items()
-                if len(w & r) >= 0.8 * len(w)}
+    # No stored item has a question mark, so its halves are question and answer.
+    wanted = {}
+    for i, text in items.collect():
+        words = re.findall(r"[^\W_]+", text.lower())
+        wanted[i] = [runs(words[:len(words) // 2]), runs(words[len(words) // 2:])]
+    expected = {(d, i) for d, t in docs.select("doc_id", "text").collect()
+                for r in [runs(re.findall(r"[^\W_]+", t.lower()))] for i, parts in wanted.items()
+                if all(2 * len(part & r) >= len(part) for part in parts)}
     assert expected and {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()} == expected
     left = decontaminate.without_leaks(docs, items)
     assert left.count() == docs.count() - len({d for d, _ in expected})
 
 
+def test_a_leak_needs_question_and_answer(spark):
+    """Items and texts made up for the test."""
+    question = "which metal did the old harbour bell of Vantry contain besides tin?"
+    items = [(1, question + " copper"), (2, "name the river that crosses Oldmarsh twice before the weir"),
+             (3, question + " mostly lead with traces of silver and zinc"), (4, "where is the lighthouse of Quill?")]
+    texts = [(1, question), (2, question + " Answer: copper."), (3, "copper " * 50),
+             (4, question + " It is mostly lead with traces of silver and zinc"), (5, "Where is the lighthouse of Quill"),
+             (6, "filler words here " * 3000 + question + " copper " + "and more of them " * 3000), (7, None), (8, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontaminate.leaks(docs.union(docs), spark.createDataFrame(items * 2, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(d, i) for d, i in [(2, 1), (4, 3), (5, 4), (6, 1)]
+                                                            for _ in range(2)]
+    assert {r.answer_overlap for r in found if r.item_id == 4} == {None}
+
+
 def test_leaks_without_items_or_texts(docs, no_docs, spark):
     items = spark.createDataFrame([(1, None), (2, ""), (None, "ka lo mi ne pu ra? ka")], "item_id long, text string")
     assert decontaminate.leaks(no_docs, items).count() == 0
