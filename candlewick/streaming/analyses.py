@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlewick.operators import leaders as L
 from candlewick.operators import windows as W
@@ -102,14 +102,17 @@ def start_analysis(results: DataFrame, results_path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time))
-    # A query keeps the store that it started with; others in the session keep theirs.
-    conf = results.sparkSession.conf
-    usual = conf.get(STATE_STORE_KEY)
-    conf.set(STATE_STORE_KEY, ROCKSDB)
+    return start_with_rocksdb(writer, results.sparkSession)
+
+
+def start_with_rocksdb(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query with its state in RocksDB; others in the session keep their store."""
+    usual = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
     try:
         return writer.start()
     finally:
-        conf.set(STATE_STORE_KEY, usual)
+        spark.conf.set(STATE_STORE_KEY, usual)
 
 
 def read_results(spark: SparkSession, results_path: str) -> DataFrame:

@@ -6,13 +6,14 @@ Trades arrive as a stream in delivery order. Each micro-batch:
    ``max_delay`` after they were made;
 2. keeps one delivery per trade_id: the earliest in the batch (ties to the
    smallest seq, ts, symbol, price, size), and only if no earlier batch
-   stored that trade_id, whatever time it had then;
+   had that trade_id, whatever time it had then;
 3. recomputes every (symbol, minute) bar that gained a trade from all
    stored trades of that minute and writes it as a new revision.
 
-Trades are stored by UTC day, and bars are rebuilt from the days that the batch has
-trades of. Of other days only the trade_ids are read, and only from files whose
-range of ids meets the batch's.
+Which trade_ids are known is the state of a streaming aggregation, hashed by
+trade_id and kept in RocksDB: a batch looks up its own ids and reads no stored
+trades for it. Trades are stored by UTC day, and bars are rebuilt from the days
+that the batch has trades of.
 
 The current table is the latest revision per (symbol, ts). A late or
 repeated trade therefore revises its bar instead of being lost or counted
@@ -29,7 +30,7 @@ from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, S
                                StructType, TimestampType)
 
 from candlewick.operators.bars import ticks_to_bars
-from candlewick.operators.clean import first_by
+from candlewick.streaming.analyses import start_with_rocksdb
 from candlewick.streaming.tables import (ensure_table, latest_version, table_path,
                                          with_batch_column, write_batch)
 
@@ -60,27 +61,33 @@ def stored_trades(spark: SparkSession, root: str, days: list[int] | None = None)
     return spark.read.schema(schema).option("basePath", path).parquet(*held)
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str,
-                  max_delay: str = MAX_DELAY) -> None:
-    """Fold one micro-batch of trade prints into the bars table."""
-    spark = batch.sparkSession
-    usable = batch.where(F.col("price").isNotNull() & F.col("size").isNotNull()
+def first_deliveries(ticks: DataFrame, max_delay: str = MAX_DELAY) -> DataFrame:
+    """Usable trades of a stream, each once: in the batch that first had its trade_id.
+
+    For update mode, where a trade_id comes out of the aggregation whenever it is delivered
+    again; only at its first delivery does all it has seen stem from one batch. Trades without
+    an id count as one trade.
+    """
+    usable = ticks.where(F.col("price").isNotNull() & F.col("size").isNotNull()
                          & (F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {max_delay}")))
-    earliest = first_by(usable, ["trade_id"],
-                        ["received_at", "seq", "ts", "symbol", "price", "size"],
-                        ["trade_id", "symbol", "ts", "seq", "price", "size", "received_at"])
-    day = F.floor(F.unix_seconds("ts") / 86400).cast("int").alias("day")
-    earliest = earliest.withColumn("minute", F.window("ts", "1 minute").start)
-    found = usable.groupBy(day).agg(F.min("trade_id").alias("low"), F.max("trade_id").alias("high")).collect()
-    days = sorted(r["day"] for r in found)
-    low = min((r["low"] for r in found if r["low"] is not None), default=None)
-    high = max((r["high"] for r in found if r["high"] is not None), default=None)
-    # Trades without an id count as one trade, within a batch and across batches.
-    known = stored_trades(spark, root).where(F.col("batch_id") < batch_id).where(
-        F.col("trade_id").between(F.lit(low), F.lit(high)) | F.col("trade_id").isNull()).select(
-        F.col("trade_id").alias("known_id"))
-    fresh = earliest.select("*", day).join(known, F.col("trade_id").eqNullSafe(F.col("known_id")), "left_anti")
-    write_batch(fresh, table_path(root, "trades"), batch_id, "day")
+    # In a stream this is the batch's own time, the same when the batch is run again.
+    usable = usable.withColumn("_batch_time", F.current_timestamp())
+    return (usable.groupBy("trade_id")
+            .agg(F.min(F.struct("received_at", "seq", "ts", "symbol", "price", "size")).alias("_row"),
+                 F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+            .where(F.col("_first") == F.col("_last")).select("trade_id", "_row.*"))
+
+
+def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store one micro-batch of ``first_deliveries`` and revise the bars that gained a trade."""
+    spark = batch.sparkSession
+    day = F.floor(F.unix_seconds("ts") / 86400).cast("int")
+    trades = batch.withColumn("minute", F.window("ts", "1 minute").start).withColumn("day", day).persist()
+    try:
+        write_batch(trades.select(*TRADES_SCHEMA.names), table_path(root, "trades"), batch_id, "day")
+        days = sorted(r["day"] for r in trades.select("day").distinct().collect())
+    finally:
+        trades.unpersist()
 
     stored = stored_trades(spark, root, days).where(F.col("batch_id") <= batch_id)
     touched = stored.where(F.col("batch_id") == batch_id).select("symbol", "minute").distinct()
@@ -96,12 +103,12 @@ def start_tick_bars(ticks: DataFrame, root: str, checkpoint: str,
     """Start keeping ``root``'s bars table current from a stream of ticks rows."""
     spark = ticks.sparkSession
     ensure_table(spark, table_path(root, "bars"), BAR_SCHEMA)
-    writer = (ticks.writeStream
+    writer = (first_deliveries(ticks).writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root))
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time))
-    return writer.start()
+    return start_with_rocksdb(writer, spark)
 
 
 def current_bars(spark: SparkSession, root: str) -> DataFrame:
