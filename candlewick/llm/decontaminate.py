@@ -27,6 +27,8 @@ INDEX_BYTES = 32 << 20
 K1, B = 1.2, 0.75
 #: Items per block of the index.
 BLOCK = 16
+#: Passages times items that are scored at once.
+CELLS = 1 << 21
 LETTERS = b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 RESULT = "array<struct<item_id:bigint,score:double,question_overlap:double,answer_overlap:double,first_word:int>>"
@@ -118,11 +120,13 @@ class Index:
         held = np.flatnonzero(self.terms[place] == terms)
         return held, place[held]
 
-    def passages(self, hashed: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int]]:
+    def passages(self, hashed: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, first and last word of each passage that may reach a threshold. Passages
         overlap by half, so an item always lies whole in one."""
         halves = -(-np.diff(first) // self.half)
         base = np.concatenate([[0], np.cumsum(halves)])
+        if not len(self.terms):
+            return base[:0], base[:0], base[:0]
         near = np.flatnonzero(self.known[hashed >> np.uint64(44)])
         held, term = self.find(hashed[near])
         at = near[held]
@@ -130,25 +134,39 @@ class Index:
         sums = np.bincount(base[text] + (at - first[text]) // self.half, self.most[term], base[-1])
         text = text_numbers(base)
         after = np.where(np.append(text[1:] == text[:-1], False), np.append(sums[1:], 0), 0) if len(sums) else sums
-        out = []
-        for k in np.flatnonzero(sums + after >= self.needed):
-            start = first[text[k]] + (k - base[text[k]]) * self.half
-            out.append((int(text[k]), int(start), int(min(start + 2 * self.half, first[text[k] + 1]))))
+        k = np.flatnonzero(sums + after >= self.needed)
+        start = first[text[k]] + (k - base[text[k]]) * self.half
+        return text[k], start, np.minimum(start + 2 * self.half, first[text[k] + 1])
+
+    def items(self, hashed: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[tuple[int, int, float]]:
+        """Passage, item and score wherever a BM25 score reaches the item's threshold.
+
+        Passages are scored together, as many as a table of passages by items may hold.
+        """
+        out: list[tuple[int, int, float]] = []
+        step = max(1, CELLS // len(self.ids))
+        for low in range(0, len(start), step):
+            begin, size = start[low:low + step], (end - start)[low:low + step]
+            n = len(size)
+            passage = np.repeat(np.arange(n), size)
+            at = np.arange(len(passage)) + np.repeat(begin - np.cumsum(size) + size, size)
+            held, term = self.find(hashed[at])
+            pair = np.unique(passage[held] * len(self.terms) + term)
+            passage, term = pair // len(self.terms), pair % len(self.terms)
+            at, blocks = _ranges(self.block_first, term), len(self.block_least)
+            of = np.repeat(passage, np.diff(self.block_first)[term])
+            bound = np.bincount(of * blocks + self.block_of[at], self.block_impact[at], n * blocks)
+            open_blocks = (bound.reshape(n, blocks) >= self.block_least)
+            keep = open_blocks.any(axis=1)[passage]
+            passage, term = passage[keep], term[keep]
+            at, of = _ranges(self.first, term), np.repeat(passage, np.diff(self.first)[term])
+            keep = open_blocks[of, self.block[at]]
+            at, of = at[keep], of[keep]
+            scores = np.bincount(of * len(self.ids) + self.item[at], self.impact[at], n * len(self.ids))
+            which, item = np.nonzero(scores.reshape(n, -1) >= self.least)
+            out += zip((which + low).tolist(), item.tolist(), scores[which * len(self.ids) + item].tolist())
         return out
 
-    def items(self, hashed: np.ndarray) -> list[tuple[int, float]]:
-        """Every item whose BM25 score for this passage reaches its threshold."""
-        _, term = self.find(np.unique(hashed))
-        at = _ranges(self.block_first, term)
-        bound = np.bincount(self.block_of[at], self.block_impact[at], len(self.block_least))
-        open_blocks = bound >= self.block_least
-        if not open_blocks.any():
-            return []
-        at = _ranges(self.first, term)
-        at = at[open_blocks[self.block[at]]]
-        scores = np.bincount(self.item[at], self.impact[at], len(self.ids))
-        return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= self.least)]
-
     @staticmethod
     def _share(part: tuple[int, np.ndarray], passage: np.ndarray, runs: dict[int, np.ndarray]) -> float:
         """Share of a question's or answer's runs in a passage, whose own runs are kept by width."""
@@ -164,16 +182,19 @@ class Index:
         for i, j in chunks(offsets):
             found, hashed = _hashed(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
             best: list[dict[int, dict]] = [{} for _ in range(j - i)]
-            for text, start, end in self.passages(hashed, found.first) if len(self.terms) else []:
-                runs: dict[int, np.ndarray] = {}
-                for item, score in self.items(hashed[start:end]):
-                    shares = [None if part is None else self._share(part, hashed[start:end], runs)
-                              for part in self.parts[item]]
-                    if min(share for share in shares if share is not None) < overlap:
-                        continue
-                    if score > best[text].get(item, {"score": -1.0})["score"]:
-                        best[text][item] = {"item_id": self.ids[item], "score": score, "question_overlap": shares[0],
-                                            "answer_overlap": shares[1], "first_word": start - int(found.first[text])}
+            texts, starts, ends = self.passages(hashed, found.first)
+            last, runs = -1, {}
+            for passage, item, score in self.items(hashed, starts, ends):
+                if passage != last:
+                    last, runs = passage, {}
+                text, start, end = int(texts[passage]), int(starts[passage]), int(ends[passage])
+                shares = [None if part is None else self._share(part, hashed[start:end], runs)
+                          for part in self.parts[item]]
+                if min(share for share in shares if share is not None) < overlap:
+                    continue
+                if score > best[text].get(item, {"score": -1.0})["score"]:
+                    best[text][item] = {"item_id": self.ids[item], "score": score, "question_overlap": shares[0],
+                                        "answer_overlap": shares[1], "first_word": start - int(found.first[text])}
             out += [list(x.values()) for x in best]
         return out
 
