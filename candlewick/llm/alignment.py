@@ -25,8 +25,10 @@ from candlewick.llm.storage import stored
 from candlewick.llm.text import chunks, utf8
 from candlewick.llm.vocabularies import byte_level, pieces
 
-#: Bytes of text aligned together; a longer text is a block of its own.
+#: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
+#: Bytes of text aligned together. A worker needs about a hundred times as much memory for them.
+PART_BYTES = 1 << 19
 
 
 def diagonals(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +94,8 @@ def _flat(found: list, texts: list[bytes], tokens: _Tokens) -> tuple[np.ndarray,
     return ids, counts, np.array([spelled[i:j] == t for i, j, t in zip(ends[:-1], ends[1:], texts, strict=True)], bool)
 
 
-def _block(texts: list[str], found_a: list, found_b: list, a: _Tokens, b: _Tokens) -> list[pa.Array]:
-    """Align all texts of a block in one go: they meet where one ends and the next begins."""
+def _part(texts: list[str], found_a: list, found_b: list, a: _Tokens, b: _Tokens) -> list[pa.Array]:
+    """Align all texts of a part in one go: they meet where one ends and the next begins."""
     whole = [(" " + t).encode() if t else b"" for t in texts]
     (ids_a, n_a, good), (ids_b, n_b, same) = _flat(found_a, whole, a), _flat(found_b, whole, b)
     good &= same
@@ -134,13 +136,16 @@ def _align(file_a: bytes, file_b: bytes):
         a, b = _Tokens(tokens_a, ",|"), _Tokens(tokens_b, ",;")
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for low, high in chunks(utf8(batch.column("text"))[1], BLOCK_BYTES):
-                texts = [t or "" for t in batch.column("text")[low:high].to_pylist()]
-                found_a = [model_a.encode_to_numpy(" " + t, disallowed_special=()) if t else [] for t in texts]
-                columns = _block(texts, found_a, model_b.encode(texts, num_threads=1), a, b)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[low:high], pa.array([block] * len(texts), pa.int64()), *columns],
-                    ["doc_id", "block", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+            offsets = utf8(batch.column("text"))[1]
+            for first, last in chunks(offsets, BLOCK_BYTES):
+                for low, high in chunks(offsets[first:last + 1], PART_BYTES):
+                    rows = batch.slice(first + low, high - low)
+                    texts = [t or "" for t in rows.column("text").to_pylist()]
+                    found_a = [model_a.encode_to_numpy(" " + t, disallowed_special=()) if t else [] for t in texts]
+                    columns = _part(texts, found_a, model_b.encode(texts, num_threads=1), a, b)
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column("doc_id"), pa.array([block] * len(texts), pa.int64()), *columns],
+                        ["doc_id", "block", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
                 block += 1
     return run
 

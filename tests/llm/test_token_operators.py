@@ -3,8 +3,10 @@
 import itertools
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -109,6 +111,17 @@ def plain_alignment(text, a, b):
     return len(ids_a), len(ids_b), ";".join(groups), links
 
 
+def test_alignment_holds_little_text_at_once(monkeypatch):
+    monkeypatch.setattr(alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 1)))
+    texts = ["some words " * 1000] * 300
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(300), "text": texts})
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    found = list(alignment._align(*files)(iter([rows])))
+    assert [i for part in found for i in part["doc_id"].to_pylist()] == list(range(300))
+    assert max(part.num_rows for part in found) * len(texts[0]) <= 1 << 20
+    assert len({block for part in found for block in part["block"].to_pylist()}) == 1
+
+
 def test_alignment_equals_plain_version(spark):
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     texts = [t[:300] if t else t for t in ODD] + scrambled(150, 5)
