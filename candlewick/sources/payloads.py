@@ -61,9 +61,8 @@ def payload_entries(payloads: DataFrame) -> DataFrame:
     return series_entries(payload_series(payloads))
 
 
-def _typed_entry(key: Column, value: Column, zone: Column) -> dict[str, Column]:
+def _typed_entry(key: Column, fields: Column, zone: Column) -> dict[str, Column]:
     """Time, prices and volume of a series entry; null where one can't be read."""
-    fields = F.from_json(value, "map<string,string>")
     return {"ts": wall_clock_to_utc(key, zone),
             **{name: price(fields[k]) for name, k in ENTRY_FIELDS.items()},
             "volume": whole_volume(fields[VOLUME_FIELD])}
@@ -77,7 +76,7 @@ def series_entries(series: DataFrame) -> DataFrame:
     """The typed entries of ``payload_series`` output (see ``payload_entries``)."""
     exploded = series.select("payload_id", "round_id", "fetched_at", "interval", "symbol",
                              "zone", F.explode("series").alias("_key", "_value"))
-    entry = _typed_entry(F.col("_key"), F.col("_value"), F.col("zone"))
+    entry = _typed_entry(F.col("_key"), F.from_json("_value", "map<string,string>"), F.col("zone"))
     typed = exploded.select("payload_id", "round_id", "fetched_at", "interval", "symbol",
                             *[value.alias(name) for name, value in entry.items()])
     return typed.withColumn("valid", _complete({name: F.col(name) for name in entry}))
@@ -94,15 +93,19 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
     """Payloads that give no bars ('no_series') or drop entries ('bad_entries').
 
     A missing series and an empty one are alike. Entries are judged within their
-    payload's row, so every payload is read once and none is shuffled.
+    payload's row, so every payload is read once and none is shuffled. The reject is
+    unpacked from an array before rows are filtered by it: a filter on a plain column
+    would be moved before the parsing, and parse again for every use of the result.
     """
-    bad = F.filter(F.map_entries("series"), lambda e: ~_complete(_typed_entry(e["key"], e["value"], F.col("zone"))))
-    judged = payload_series(payloads).select(
-        "payload_id", (F.coalesce(F.size("series"), F.lit(0)) <= 0).alias("_none"),
-        F.coalesce(F.size(bad), F.lit(0)).alias("_bad"), "note")
-    return judged.where(F.col("_none") | (F.col("_bad") > 0)).select(
-        "payload_id", F.when(F.col("_none"), "no_series").otherwise("bad_entries").alias("kind"),
-        F.when(F.col("_none"), 0).otherwise(F.col("_bad")).alias("n_bad"), "note")
+    entries = F.transform(F.map_entries("series"), lambda e: F.struct(
+        e["key"].alias("key"), F.from_json(e["value"], "map<string,string>").alias("fields")))
+    bad = F.size(F.filter("_entries", lambda e: ~_complete(_typed_entry(e["key"], e["fields"], F.col("zone")))))
+    reject = (F.when(F.coalesce(F.size("series"), F.lit(0)) <= 0,
+                     F.struct(F.lit("no_series").alias("kind"), F.lit(0).alias("n_bad")))
+              .when(F.col("_bad") > 0, F.struct(F.lit("bad_entries").alias("kind"), F.col("_bad").alias("n_bad"))))
+    return (payload_series(payloads).withColumn("_entries", entries).withColumn("_bad", bad)
+            .select("payload_id", F.inline_outer(F.array(reject)), "note")
+            .where(F.col("kind").isNotNull()))
 
 
 def ingest_payload_bars(bars: DataFrame) -> DataFrame:

@@ -144,3 +144,11 @@ def test_rendered_lines_parse_back_to_the_bars(spark, data_dir):
                           & F.col("volume").isNotNull())
     assert back.exceptAll(complete).count() == 0 and complete.exceptAll(back).count() == 0
     assert S.snapshot_rejects(lines).count() == bars.count() - complete.count()
+
+
+def test_payload_rejects_filter_no_unparsed_bodies(spark, capsys):
+    payloads = spark.range(1).selectExpr("id payload_id", "id round_id", "timestamp'2024-01-02' fetched_at",
+                                         "'A' requested_symbol", "'{}' || id body")
+    P.payload_rejects(payloads).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if " Filter " in line]
+    assert filters and not any("from_json" in line for line in filters)
