@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import history as H
 from candlewick.operators import signals as S
 from candlewick.operators import windows as W
+from candlewick.operators.bars import regular_hours
 from candlewick.operators.leaders import top_profit, top_volume
 from candlewick.operators.rsi import rsi_smoothed, with_zone
 from candlewick.plans import history, ingest, trades
@@ -17,7 +18,7 @@ from candlewick.sources.snapshots import first_arrivals
 
 def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """What to fetch again: minutes of a polled day with regular-hours trades but no bar."""
-    return H.bar_gaps(history.load_bars(spark, folder), trades.regular_hours_ticks(spark, folder))
+    return H.bar_gaps(history.load_bars(spark, folder), regular_hours(trades.load_trades(spark, folder)))
 
 
 def bar_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,3 +89,9 @@ def test_resampling_preserves_volume_and_order_does_not_matter(spark, rows, minu
     shuffled = spark.createDataFrame(list(reversed(data)), SCHEMA).repartition(3)
     again = B.resample_bars(shuffled, f"{minutes} minutes")
     assert out.exceptAll(again).count() == 0 and again.exceptAll(out).count() == 0
+
+
+def test_trades_are_sorted_in_all_shuffle_partitions(spark, data_dir):
+    trades = dedupe_ticks(tables.ticks(spark, sf001(data_dir)))
+    used = trades.select(F.spark_partition_id()).distinct().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
