@@ -40,9 +40,12 @@ def rsi_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_picks(spark: SparkSession, folder: str) -> DataFrame:
     """Return of every profit leader, volume leader and newly oversold symbol over the next ten minutes.
 
-    The cleaned bars and the picks, each used several times, are stored first.
+    The cleaned bars and the picks, each used several times, are stored first. A
+    symbol's bars of a day are stored together: neighbours share most windows, so
+    a task that sums up windows holds about one per bar instead of ten.
     """
-    bars = computed_once(history.load_bars(spark, folder), "backtest_bars")
+    bars = history.load_bars(spark, folder).repartition("symbol", F.to_date("ts"))
+    bars = computed_once(bars, "backtest_bars")
     kinds = {"profit": W.flatten_window(top_profit(W.window_profit_grouped(bars))).where("symbol is not null"),
              "volume": W.flatten_window(top_volume(W.window_volume_grouped(bars))),
              "oversold": S.zone_entries(with_zone(rsi_smoothed(bars)), "oversold")}

@@ -4,9 +4,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.operators.history import bar_gaps, merged_history
 from candlewick.operators.signals import pick_returns, rsi_divergence, zone_entries
+from candlewick.plans import review
 
 BAR = ("symbol string, ts timestamp, open decimal(18,4), high decimal(18,4), low decimal(18,4), "
        "close decimal(18,4), volume bigint, arrival_ts timestamp")
@@ -68,3 +70,17 @@ def test_returns_of_picks_and_market(spark):
     assert (rows["A"].entry, rows["A"].exit, rows["A"].pick_return) == (10, 11, pytest.approx(0.1))
     assert (rows["C"].exit, rows["C"].pick_return, rows["Z"].pick_return) == (None, None, None)
     assert rows["A"].market_return == pytest.approx((0.1 - 0.5) / 2)
+
+
+def test_backtest_stores_a_symbols_day_together(spark, scratch_dir, monkeypatch):
+    rows = [bar(s, m, m + 1) for s in "ABCD" for m in range(20)]
+    spark.createDataFrame(rows, BAR).withColumn("source", F.lit("x")).write.parquet(f"{scratch_dir}/minute_bars.parquet")
+    stored = {}
+    monkeypatch.setattr(review, "computed_once", lambda df, job: stored.setdefault(job, df))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else so few rows share one partition
+    try:
+        review.backtest_picks(spark, scratch_dir)
+        places = stored["backtest_bars"].select("symbol", F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert places == 4
