@@ -7,13 +7,14 @@ Trades arrive as a stream in delivery order. Each micro-batch:
 2. keeps one delivery per trade_id: the earliest in the batch (ties to the
    smallest seq, ts, symbol, price, size), and only if no earlier batch
    had that trade_id, whatever time it had then;
-3. recomputes every (symbol, minute) bar that gained a trade from all
-   stored trades of that minute and writes it as a new revision.
+3. recomputes every (symbol, minute) bar that gained a trade from the
+   batch's trades and those stored earlier for that minute, and writes it
+   as a new revision.
 
 Which trade_ids are known is the state of a streaming aggregation, hashed by
 trade_id and kept in RocksDB: a batch looks up its own ids and reads no stored
-trades for it. Trades are stored by UTC day, and bars are rebuilt from the days
-that the batch has trades of.
+trades for it. Trades are stored by UTC day, and earlier ones are looked up only in
+the days that the batch has trades of.
 
 The current table is the latest revision per (symbol, ts). A late or
 repeated trade therefore revises its bar instead of being lost or counted
@@ -86,15 +87,26 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     try:
         write_batch(trades.select(*TRADES_SCHEMA.names), table_path(root, "trades"), batch_id, "day")
         days = sorted(r["day"] for r in trades.select("day").distinct().collect())
+        earlier = stored_trades(spark, root, days).where(F.col("batch_id") < batch_id)
+        bars = ticks_to_bars(trades_of_minutes(trades, earlier))
+        write_batch(bars.select(*[f.name for f in BAR_SCHEMA.fields]), table_path(root, "bars"),
+                    batch_id)
     finally:
         trades.unpersist()
 
-    stored = stored_trades(spark, root, days).where(F.col("batch_id") <= batch_id)
-    touched = stored.where(F.col("batch_id") == batch_id).select("symbol", "minute").distinct()
-    window_trades = stored.join(touched, ["symbol", "minute"], "left_semi")
-    bars = ticks_to_bars(window_trades)
-    write_batch(bars.select(*[f.name for f in BAR_SCHEMA.fields]), table_path(root, "bars"),
-                batch_id)
+
+def trades_of_minutes(trades: DataFrame, earlier: DataFrame) -> DataFrame:
+    """New trades with the earlier ones of the same symbols and minutes; none without a symbol.
+
+    Only earlier trades need looking up, so a first load or a new day joins nothing.
+    """
+    columns = ["symbol", "ts", "seq", "trade_id", "price", "size"]
+    new = trades.where(F.col("symbol").isNotNull())
+    if earlier.isEmpty():
+        return new.select(*columns)
+    touched = new.select("symbol", "minute").distinct()
+    same_minutes = earlier.join(touched, ["symbol", "minute"], "left_semi")
+    return new.select(*columns).unionByName(same_minutes.select(*columns))
 
 
 def start_tick_bars(ticks: DataFrame, root: str, checkpoint: str,

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from candlewick.sources import payloads as P
+from candlewick.streaming import ticks as T
 from candlewick.streaming.payloads import read_payload_bars, start_payload_ingest
 from candlewick.streaming.ticks import current_bars, start_tick_bars, stored_trades
 
@@ -60,6 +61,24 @@ def test_a_batch_opens_only_its_own_days(spark, scratch_dir):
     assert all(f"/day={day}/" in name for name in held.inputFiles())
 
 
+def test_a_batch_looks_up_only_earlier_trades(spark, scratch_dir, monkeypatch):
+    read, build = [], T.ticks_to_bars
+    monkeypatch.setattr(T, "ticks_to_bars", lambda trades: read.append(trades.inputFiles()) or build(trades))
+    deliver(spark, scratch_dir, [trade(1, at(2, 15, 0), "10", 100)])
+    assert read == [[]]
+    bars = deliver(spark, scratch_dir, [trade(2, at(2, 15, 0, 30), "12", 5), trade(3, at(2, 15, 1), "11", 1)])
+    assert read[1]
+    assert bars == {at(2, 15, 0): (10, 12, 10, 12, 105, 2), at(2, 15, 1): (11, 11, 11, 11, 1, 1)}
+
+
+def test_trades_without_a_symbol_make_no_bar(spark, scratch_dir):
+    number, _, *rest = trade(1, at(2, 15, 0), "10", 100)
+    assert deliver(spark, scratch_dir, [(number, None, *rest)]) == {}
+    number, _, *rest = trade(2, at(2, 15, 0, 1), "10", 100)
+    bars = deliver(spark, scratch_dir, [(number, None, *rest), trade(3, at(2, 15, 0, 2), "11", 1)])
+    assert bars == {at(2, 15, 0): (11, 11, 11, 11, 1, 1)}
+
+
 def test_payloads_in_several_batches_load_like_one(spark, data_dir, scratch_dir):
     stored = spark.read.parquet(os.path.join(data_dir, "sf0.001", "quote_payloads.parquet"))
     cuts = [r.t for r in stored.select(F.percentile_approx("fetched_at", [0.3, 0.7]).alias("ts")).select(
